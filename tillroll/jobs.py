@@ -14,8 +14,11 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import customers, lines, quality, revenue, stores, windows
-from tillroll.sources.tables import load_star
+from tillroll.plans import (approximate, customers, lines, loading, quality, reports, revenue, segments,
+                            stores, windows)
+from tillroll.session import scratch_path
+from tillroll.sources.tables import load_star, read_table, table_path
+from tillroll.streaming import jobs as streams
 
 
 def at_root(report):
@@ -87,3 +90,94 @@ calendar_coverage = at_root(quality.calendar_coverage)
 fx_rate_gaps = at_root(quality.fx_rate_gaps)
 label_variants = at_root(quality.label_variants)
 integrity_report = at_root(quality.integrity_report)
+
+# Approximate reports and segments
+approx_buyers_by_store_country = at_root(approximate.approx_buyers_by_store_country)
+approx_geoarea_reach = at_root(approximate.approx_geoarea_reach)
+approx_monthly_buyers = at_root(approximate.approx_monthly_buyers)
+approx_profit_quantiles = at_root(approximate.approx_profit_quantiles)
+approx_top_products = at_root(approximate.approx_top_products)
+customer_spend_segments = at_root(segments.customer_spend_segments)
+
+# Combined scorecards
+segment_drilldown = at_root(reports.segment_drilldown)
+store_scorecard = at_root(reports.store_scorecard)
+cohort_report = at_root(reports.cohort_report)
+
+# Validation without writing
+rejected_order_lines = at_root(loading.rejected_order_lines)
+
+
+# --- jobs that write tables ---------------------------------------------------------
+# Each run writes under a new folder inside the shared checkpoint folder and
+# returns the written result read back.
+
+def load_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Validate the feed and write the clean table partitioned by order year; returns the clean table."""
+    written = loading.load_order_lines(load_star(spark, root), scratch_path(spark, "load_order_lines"))
+    return loading.read_clean(spark, written["clean"])
+
+
+def merge_order_line_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert every delivered row into a keyed table; returns the table."""
+    return loading.merge_into_table(spark, load_star(spark, root), scratch_path(spark, "merged_lines"))
+
+
+def incremental_order_lines(spark: SparkSession, root: str, days_per_commit: int = 366) -> DataFrame:
+    """Load the feed day by day (a year of days per write) and return the clean side."""
+    written = loading.incremental_load(spark, load_star(spark, root), scratch_path(spark, "incremental"),
+                                       days_per_commit=days_per_commit)
+    return loading.incremental_clean(spark, written["lines"])
+
+
+def load_dimension_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the five reference tables and report their keys."""
+    return loading.load_dimension_tables(load_star(spark, root), scratch_path(spark, "dimensions"))
+
+
+def enrich_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Write the wide line table partitioned by order year and return it."""
+    path = loading.enrich_order_lines(load_star(spark, root), scratch_path(spark, "enriched"))
+    return spark.read.parquet(path).drop("order_year")
+
+
+def export_report_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export category profitability as CSV and return the files read back as text."""
+    report = revenue.category_profitability(load_star(spark, root))
+    return reports.export_report_csv(spark, report, scratch_path(spark, "category_profitability_csv"))
+
+
+def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Write every reference report to its own folder; returns (report, row_count)."""
+    return reports.run_all_reports(spark, load_star(spark, root), scratch_path(spark, "reports"))
+
+
+def stream_order_lines_upsert(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_order_lines_upsert(spark, table_path(root, "order_lines"),
+                                             scratch_path(spark, "stream_upsert"))
+
+
+def stream_store_daily_profit(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_store_daily_profit(spark, table_path(root, "order_lines"),
+                                             scratch_path(spark, "stream_store_daily"))
+
+
+def stream_margin_band_counts(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_margin_band_counts(spark, table_path(root, "order_lines"),
+                                             scratch_path(spark, "stream_bands"))
+
+
+def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_late_arrivals(spark, table_path(root, "order_lines"),
+                                        scratch_path(spark, "stream_late"))
+
+
+def stream_windowed_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_windowed_daily_revenue(spark, table_path(root, "order_lines"),
+                                                 scratch_path(spark, "stream_windowed"))
+
+
+def stream_approx_buyers_by_store_country(spark: SparkSession, root: str) -> DataFrame:
+    return streams.stream_approx_buyers_by_store_country(
+        spark, table_path(root, "order_lines"), read_table(spark, root, "stores"),
+        scratch_path(spark, "stream_buyers"))
