@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.star_builder import calendar_rows, make_star
 from tillroll.plans import customers, lines, loading, quality, revenue, stores, windows
@@ -169,3 +170,14 @@ def test_duplicate_lines_report_versions_and_repeats(star):
     got = _by_key(quality.duplicate_order_lines(star), "orderkey", "linenumber")
     assert (got[(1, 2)].versions, got[(1, 2)].repeats) == (2, 0)
     assert (got[(2, 1)].versions, got[(2, 1)].repeats) == (1, 1)
+
+
+def test_generated_calendar_matches_the_delivered_one(medium):
+    from tillroll.plans.calendar import calendar_dimension
+    gen = calendar_dimension(medium)
+    cal = medium.calendar_days
+    joined = gen.alias("g").join(cal.alias("c"), "calendar_date")
+    assert joined.count() > 3000
+    for c in cal.columns:
+        if c not in ("calendar_date", "workingdaynumber"):
+            assert joined.where(F.col(f"g.{c}") != F.col(f"c.{c}")).count() == 0, c

@@ -107,6 +107,15 @@ def converted_value(quantity="quantity", netprice="netprice", exchangerate="exch
 
 
 def converted_cents(quantity="quantity", netprice="netprice", exchangerate="exchangerate") -> Column:
-    """``round(quantity * netprice * exchangerate, 2)`` in cents, exact."""
-    value = converted_value(quantity, netprice, exchangerate)
-    return (F.round(value, 2) * 100).cast("long")
+    """``round(quantity * netprice * exchangerate, 2)`` in cents, exact.
+
+    The double product is within a few units in the last place of the exact
+    value, so rounding it gives the exact answer unless the value lies
+    next to a half cent; only those rows take the exact decimal path.
+    """
+    cents = _col(quantity).cast("double") * _col(netprice) * _col(exchangerate) * 100.0
+    offset = F.abs(cents - F.floor(cents) - 0.5)
+    near_half = offset <= F.lit(1e-6) + F.abs(cents) * 1e-12
+    fast = (F.signum(cents) * F.floor(F.abs(cents) + 0.5)).cast("long")
+    exact = (F.round(converted_value(quantity, netprice, exchangerate), 2) * 100).cast("long")
+    return F.when(near_half, exact).otherwise(fast)

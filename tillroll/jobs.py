@@ -14,7 +14,7 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import (approximate, customers, lines, loading, quality, reports, revenue, segments,
+from tillroll.plans import (approximate, calendar, customers, lines, loading, quality, reports, revenue, segments,
                             stores, windows)
 from tillroll.session import scratch_path
 from tillroll.sources.tables import load_star, read_table, table_path
@@ -107,6 +107,9 @@ cohort_report = at_root(reports.cohort_report)
 # Validation without writing
 rejected_order_lines = at_root(loading.rejected_order_lines)
 
+# Calendar for the order-date span of the lines
+calendar_dimension = at_root(calendar.calendar_dimension)
+
 
 # --- jobs that write tables ---------------------------------------------------------
 # Each run writes under a new folder inside the shared checkpoint folder and
