@@ -12,6 +12,7 @@ from tillroll.operators.measures import (LINE_PARTS, line_parts, merge_parts, pr
 from tillroll.operators.topk import top_per_group
 from tillroll.plans import customers, revenue, stores, windows
 from tillroll.plans.loading import read_if_present
+from tillroll.session import checkpoint_dir
 from tillroll.sources.tables import Star
 
 # --- CSV export ------------------------------------------------------------
@@ -120,6 +121,17 @@ def run_all_reports(spark: SparkSession, star: Star, target: str, reports: dict
 
 # --- combined scorecards -----------------------------------------------------
 
+def _once(df: DataFrame) -> DataFrame:
+    """Materialise an aggregate in the shared checkpoint folder so every part reads it once.
+
+    Without this each branch of a combined report would reduce the lines
+    again: column pruning makes the branches' plans differ, so Spark cannot
+    share them.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def segment_drilldown(star: Star, category: str = revenue.DEFAULT_CATEGORY,
                       subcategory: str = revenue.DEFAULT_SUBCATEGORY,
                       country: str = revenue.DEFAULT_COUNTRY) -> DataFrame:
@@ -129,29 +141,32 @@ def segment_drilldown(star: Star, category: str = revenue.DEFAULT_CATEGORY,
     Columns: ``level`` (category, subcategory, country, year_month, season),
     ``parent`` (the member of the level above), ``member``, then lines,
     revenue, cost, profit, mean line margin and the member's share of its
-    parent's revenue.  The country level is reduced per shopper before the
-    shopper table is joined.
+    level's revenue.  The category's lines are reduced once to
+    (subcategory, shopper, order day) sums; every level derives from them,
+    and only per-shopper sums meet the shopper table.
     """
-    measured = with_line_measures(star.lines())
-    prods = star.products.select("productkey", "categoryname", "subcategoryname")
-    cat_lines = measured.join(prods.where(F.col("categoryname") == category), "productkey")
-    seg = cat_lines.where(F.col("subcategoryname") == subcategory)
+    prods = star.products.where(F.col("categoryname") == category).select("productkey", "subcategoryname")
+    base = _once(with_line_measures(star.lines()).join(prods, "productkey")
+                 .groupBy("subcategoryname", "customerkey", "orderdate").agg(*line_parts()))
+    seg = base.where(F.col("subcategoryname") == subcategory)
 
     def level(df, name, parent, member):
         return df.select(F.lit(name).alias("level"), parent.cast("string").alias("parent"),
                          member.cast("string").alias("member"), *LINE_PARTS)
 
-    cat = level(cat_lines.groupBy().agg(*line_parts()), "category", F.lit(None), F.lit(category))
-    sub = level(cat_lines.groupBy("subcategoryname").agg(*line_parts()), "subcategory",
+    cat = level(base.agg(*merge_parts(LINE_PARTS)), "category", F.lit(None), F.lit(category))
+    sub = level(base.groupBy("subcategoryname").agg(*merge_parts(LINE_PARTS)), "subcategory",
                 F.lit(category), F.col("subcategoryname"))
-    per_shopper = seg.groupBy("customerkey").agg(*line_parts())
+    per_shopper = seg.groupBy("customerkey").agg(*merge_parts(LINE_PARTS))
     shoppers = star.shoppers.select("customerkey", "countryfull")
     ctry = level(per_shopper.join(shoppers, "customerkey").groupBy("countryfull")
                  .agg(*merge_parts(LINE_PARTS)), "country", F.lit(subcategory), F.col("countryfull"))
-    slice_ = revenue.segment_lines(star, category, subcategory, country)
-    month = level(slice_.groupBy("yearmonthshort").agg(*line_parts()), "year_month",
+    buyers = star.shoppers.where(F.col("countryfull") == country).select("customerkey")
+    cal = star.calendar_days.select(F.col("calendar_date").alias("orderdate"), "yearmonthshort", "month")
+    days = seg.join(buyers, "customerkey", "left_semi").join(cal, "orderdate")
+    month = level(days.groupBy("yearmonthshort").agg(*merge_parts(LINE_PARTS)), "year_month",
                   F.lit(country), F.col("yearmonthshort"))
-    season = level(slice_.groupBy("month").agg(*line_parts()), "season", F.lit(country), F.col("month"))
+    season = level(days.groupBy("month").agg(*merge_parts(LINE_PARTS)), "season", F.lit(country), F.col("month"))
     rows = cat.unionByName(sub).unionByName(ctry).unionByName(month).unionByName(season)
     siblings = Window.partitionBy("level")
     # A level holds at most a few hundred members (countries, months).
@@ -163,24 +178,23 @@ def segment_drilldown(star: Star, category: str = revenue.DEFAULT_CATEGORY,
 def store_scorecard(star: Star, online: str = stores.ONLINE) -> DataFrame:
     """Every store with its own sales, its country's and its area's, from one pass over the lines.
 
-    The lines are reduced once to (store, shopper) totals; store totals,
-    country totals and each area's distinct buyers all derive from that
-    single aggregate, whose shuffle Spark reuses.  One row per store:
-    measures, size and profit ranks among physical stores, country floor
-    area and sales, and the area's distinct buyers and profit.
+    The lines are reduced once to (area, store, shopper) totals, kept in the
+    checkpoint folder; store totals, country totals and each area's distinct
+    buyers all derive from that aggregate.  One row per store: measures,
+    size and profit ranks, country floor area and sales, and the area's
+    distinct buyers and profit.
     """
-    base = (with_unit_measures(star.lines())
-            .groupBy("storekey", "customerkey")
-            .agg(F.sum("price_m").alias("price_m"), F.sum("margin_m").alias("margin_m"),
-                 F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("n")))
+    st = star.stores.select("storekey", "countryname", "countrycode", "state", "geoareakey",
+                            "squaremeters", "closedate")
+    base = _once(with_unit_measures(star.lines()).join(st.select("storekey", "geoareakey"), "storekey")
+                 .groupBy("geoareakey", "storekey", "customerkey")
+                 .agg(F.sum("price_m").alias("price_m"), F.sum("margin_m").alias("margin_m"),
+                      F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("n")))
     per_store = base.groupBy("storekey").agg(
         F.sum("price_m").alias("price_m"), F.sum("margin_m").alias("margin_m"),
         F.sum("units").alias("units"), F.sum("n").alias("lines"),
         F.count("customerkey").alias("buyers"))
-    st = star.stores.select("storekey", "countryname", "countrycode", "state", "geoareakey",
-                            "squaremeters", "closedate")
-    area_buyers = (base.join(st.select("storekey", "geoareakey"), "storekey")
-                   .groupBy("geoareakey").agg(F.count_distinct("customerkey").alias("area_buyers")))
+    area_buyers = base.groupBy("geoareakey").agg(F.count_distinct("customerkey").alias("area_buyers"))
     card = st.join(per_store, "storekey", "left").join(area_buyers, "geoareakey", "left")
     physical = F.col("countryname") != online
     country = Window.partitionBy("countryname")
@@ -205,21 +219,24 @@ def store_scorecard(star: Star, online: str = stores.ONLINE) -> DataFrame:
 def cohort_report(star: Star, state: str = customers.DEFAULT_STATE) -> DataFrame:
     """The cohort reports of one state and of all shoppers, from one pass over the lines.
 
-    Lines are reduced once to (shopper, category, product name) unit totals
-    and joined to the shoppers; every part derives from that aggregate.
-    Rows: ``report`` is ``cohort_spend`` (the state's cohorts), ``top_category``
-    (the state's cohorts' top category, ties kept), ``state_cohort_spend``
-    (every state and cohort) or ``top_product`` (every cohort's top product
-    name, ties kept); ``state``, ``cohort_bucket`` and ``item`` identify the
-    row; revenue, profit and units are unit-basis totals.
+    Lines are reduced once to (shopper, category, product name) unit totals,
+    joined to the shoppers and kept in the checkpoint folder; every part
+    derives from that.  Rows: ``report`` is ``cohort_spend`` (the state's
+    cohorts), ``top_category`` (the state's cohorts' top category, ties
+    kept), ``state_cohort_spend`` (every state and cohort) or
+    ``top_product`` (every cohort's top product name, ties kept); ``state``,
+    ``cohort_bucket`` and ``item`` identify the row; revenue, profit and
+    units are unit-basis totals.
     """
     prods = star.products.select("productkey", "categoryname", "productname")
-    base = (with_unit_measures(star.lines()).join(prods, "productkey")
-            .groupBy("customerkey", "categoryname", "productname")
-            .agg(F.sum("price_m").alias("price_m"), F.sum("margin_m").alias("margin_m"),
-                 F.sum("quantity").alias("units")))
+    # Left join: spend parts keep lines of unknown products; the top-category
+    # and top-product parts skip them, as a product join would.
+    per_shopper = (with_unit_measures(star.lines()).join(prods.withColumn("known", F.lit(True)), "productkey", "left")
+                   .groupBy("customerkey", "known", "categoryname", "productname")
+                   .agg(F.sum("price_m").alias("price_m"), F.sum("margin_m").alias("margin_m"),
+                        F.sum("quantity").alias("units")))
     shoppers = star.shoppers.select("customerkey", "statefull", cohort_bucket("startdt").alias("cohort_bucket"))
-    rows = base.join(shoppers, "customerkey")
+    rows = _once(per_shopper.join(shoppers, "customerkey"))
 
     def totals(df, *keys):
         return df.groupBy(*keys).agg(F.sum("price_m").alias("price_m"), F.sum("margin_m").alias("margin_m"),
@@ -232,12 +249,13 @@ def cohort_report(star: Star, state: str = customers.DEFAULT_STATE) -> DataFrame
 
     in_state = rows.where(F.col("statefull") == state)
     spend = shape(totals(in_state, "cohort_bucket"), "cohort_spend", F.lit(state), F.lit(None).cast("string"))
-    cats = totals(in_state.where(F.col("cohort_bucket").isNotNull()), "cohort_bucket", "categoryname")
+    cats = totals(in_state.where(F.col("cohort_bucket").isNotNull() & F.col("known")), "cohort_bucket",
+                  "categoryname")
     top_cat = shape(top_per_group(cats, "cohort_bucket", F.desc_nulls_first("price_m")), "top_category",
                     F.lit(state), F.col("categoryname"))
     split = shape(totals(rows, "statefull", "cohort_bucket"), "state_cohort_spend", F.col("statefull"),
                   F.lit(None).cast("string"))
-    prod = totals(rows, "cohort_bucket", "productname")
+    prod = totals(rows.where(F.col("known")), "cohort_bucket", "productname")
     top_prod = shape(top_per_group(prod, "cohort_bucket", F.desc_nulls_first("price_m")), "top_product",
                      F.lit(None).cast("string"), F.col("productname"))
     return spend.unionByName(top_cat).unionByName(split).unionByName(top_prod)

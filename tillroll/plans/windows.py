@@ -6,11 +6,11 @@ partitioned by buyer would shuffle the whole table and put a hot buyer in a
 single task.  Instead:
 
 1. the first ``limit`` lines come from a top-k (each partition keeps its
-   own best ``limit`` rows, then one merge: no shuffle of the table);
-2. those lines, at most ``limit`` rows, are broadcast, so the statistics
-   for their buyers are computed by a broadcast join against all lines and
-   a partial aggregate, which stays even when one buyer holds a third of
-   all rows.
+   own best ``limit`` rows, then one merge: no shuffle of the table); these
+   at most ``limit`` rows are fetched once, like a scalar;
+2. they are broadcast back, so the statistics for their buyers are
+   computed by a broadcast join against all lines and a partial aggregate,
+   which stays even when one buyer holds a third of all rows.
 
 The joins match buyer keys null-safely: lines without a buyer form one
 group, as in a window.  ``limit=None`` uses plain windows over all lines.
@@ -25,9 +25,23 @@ from tillroll.functions.money import converted_value
 from tillroll.sources.tables import Star
 
 
+VALUE_INPUTS = ("quantity", "netprice", "exchangerate")
+
+
 def _valued(star: Star, *extra) -> DataFrame:
-    cols = ["orderkey", "linenumber", "customerkey", *extra]
-    return star.lines().select(*cols, converted_value().alias("net"))
+    """Current lines with the columns the value needs; ``net`` is added where the rows are few."""
+    return star.lines().select("orderkey", "linenumber", "customerkey", *extra, *VALUE_INPUTS)
+
+
+def _with_net(df: DataFrame) -> DataFrame:
+    return df.withColumn("net", converted_value()).drop(*VALUE_INPUTS)
+
+
+def _first_lines(lines: DataFrame, order, limit: int) -> DataFrame:
+    """The first ``limit`` lines in ``order``, fetched once and returned as a small local table."""
+    first = lines.orderBy(*order).limit(limit)
+    spark = lines.sparkSession
+    return spark.createDataFrame(first.collect(), first.schema)
 
 
 def customer_line_average(star: Star, limit: int | None = 10) -> DataFrame:
@@ -36,13 +50,13 @@ def customer_line_average(star: Star, limit: int | None = 10) -> DataFrame:
     order = [F.asc_nulls_last("customerkey"), "orderkey", "linenumber"]
     if limit is None:
         w = Window.partitionBy("customerkey")
-        return (lines.withColumn("avg_net", F.avg("net").over(w)).orderBy(*order)
+        return (_with_net(lines).withColumn("avg_net", F.avg("net").over(w)).orderBy(*order)
                 .select("customerkey", "orderkey", "linenumber",
                         F.col("net").cast("double").alias("net_revenue"),
                         F.col("avg_net").cast("double").alias("avg_revenue_per_unit")))
-    first = lines.orderBy(*order).limit(limit)
+    first = _with_net(_first_lines(lines, order, limit))
     buyers = first.select(F.col("customerkey").alias("buyer")).distinct()
-    means = (lines.join(F.broadcast(buyers), lines["customerkey"].eqNullSafe(buyers["buyer"]))
+    means = (_with_net(lines.join(F.broadcast(buyers), lines["customerkey"].eqNullSafe(buyers["buyer"])))
              .groupBy("buyer").agg(F.avg("net").alias("avg_net")))
     return (first.join(F.broadcast(means), first["customerkey"].eqNullSafe(means["buyer"]))
             .orderBy(*order)
@@ -66,16 +80,16 @@ def customer_running_revenue(star: Star, limit: int | None = 10) -> DataFrame:
             F.desc_nulls_first("net"), "orderkey", "linenumber")
         by_date = (Window.partitionBy("customerkey").orderBy("orderdate")
                    .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-        ranked = lines.withColumns({"row_rank": F.row_number().over(by_value),
+        ranked = _with_net(lines).withColumns({"row_rank": F.row_number().over(by_value),
                                     "running": F.sum("net").over(by_date)})
         return ranked.orderBy(*order).select(
             F.col("customerkey").alias("customer"), "orderdate",
             F.col("net").cast("double").alias("net_revenue"), F.col("row_rank").cast("int"),
             F.col("running").cast("double").alias("customer_runningtotal"))
 
-    first = lines.orderBy(*order).limit(limit)
+    first = _with_net(_first_lines(lines, order, limit))
     t = first.select(*[F.col(c).alias(f"t_{c}") for c in first.columns])
-    pairs = lines.join(F.broadcast(t), lines["customerkey"].eqNullSafe(t["t_customerkey"]))
+    pairs = _with_net(lines.join(F.broadcast(t), lines["customerkey"].eqNullSafe(t["t_customerkey"])))
     ahead_by_key = ((F.col("orderkey") < F.col("t_orderkey"))
                     | ((F.col("orderkey") == F.col("t_orderkey"))
                        & (F.col("linenumber") < F.col("t_linenumber"))))
