@@ -6,6 +6,7 @@ All rows below are invented for the test.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 import pytest
@@ -181,3 +182,19 @@ def test_generated_calendar_matches_the_delivered_one(medium):
     for c in cal.columns:
         if c not in ("calendar_date", "workingdaynumber"):
             assert joined.where(F.col(f"g.{c}") != F.col(f"c.{c}")).count() == 0, c
+
+
+def test_a_hot_key_of_copies_and_versions_keeps_its_latest_row(spark):
+    # One line key makes up half the feed: 200 exact copies of an old
+    # version and 100 copies of the newest, spread over eight partitions.
+    t2 = dt.datetime(2021, 6, 3, tzinfo=dt.timezone.utc)
+    hot_old = [_line(9, 1, "2021-06-01", 1, 10, 1, 1, 5.0, 1.0, 1.0, loaded_at=T0)] * 200
+    hot_new = [_line(9, 1, "2021-06-01", 1, 10, 1, 4, 5.0, 1.0, 1.0, loaded_at=t2)] * 100
+    cold = [_line(100 + i, 1, "2021-06-01", 2, 10, 1, 1, 1.0, 0.5, 1.0) for i in range(300)]
+    hot_star = make_star(spark, order_lines=hot_old + cold + hot_new)
+    feed = hot_star.order_lines.repartition(8)
+    current = dataclasses.replace(hot_star, order_lines=feed).lines()
+    rows = current.where("orderkey = 9").collect()
+    assert len(rows) == 1 and rows[0]["quantity"] == 4
+    assert rows[0]["loaded_at"] == t2.replace(tzinfo=None)
+    assert current.count() == 301

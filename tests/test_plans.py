@@ -66,3 +66,11 @@ def test_window_reports_broadcast_only_the_first_lines(small):
     plan = plan_text(windows.customer_running_revenue(small, limit=10))
     assert "BroadcastHashJoin" in plan
     assert "Window [row_number() windowspecdefinition(customerkey" not in plan
+
+
+def test_current_lines_limit_each_key_before_the_shuffle(small):
+    plan = plan_text(small.lines().select("productkey"))
+    below_shuffle = plan.split("Exchange hashpartitioning(orderkey")[1]
+    assert "WindowGroupLimit" in below_shuffle and "Partial" in below_shuffle
+    scan = next(line for line in plan.split("\n") if "FileScan" in line)
+    assert "currencycode" not in scan

@@ -20,10 +20,13 @@ _VERSION = "_version_rank"
 def latest_per_key(df: DataFrame, keys=LINE_KEY, order_col: str = "loaded_at") -> DataFrame:
     """Keep, per key, the row with the greatest ``order_col``.
 
-    One hash shuffle on the key (which is close to unique, so it cannot be
-    skewed) followed by a sort within each partition.  Because the window
-    needs only the columns that later steps read, Catalyst prunes the rest
-    before the shuffle.
+    Planned as a window with Spark's per-key group limit: each map
+    partition first keeps only its latest row per key (a sort and a partial
+    limit, no shuffle), then one hash shuffle on the key and a final limit.
+    A key delivered many times, even a third of the feed, therefore sends at
+    most one row per map task to its reducer.  The result is always one
+    whole delivered row, and because the window needs only the columns that
+    later steps read, Catalyst prunes the rest at the scan.
     """
     w = Window.partitionBy(*keys).orderBy(F.col(order_col).desc())
     return (df.withColumn(_VERSION, F.row_number().over(w))

@@ -9,12 +9,12 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session time (dates and timestamps are
 # stored in UTC), adaptive execution with skew-join splitting, and no web UI.
-# The inferred per-key limit for ``row_number() = 1`` filters is turned off:
-# it sorts every map partition before the shuffle to drop the rare repeats
-# early, which costs more than it saves when keys are nearly unique (the
-# current-version reduction); it measured 45% slower here.
+# The per-key limit for ``row_number() = 1`` filters stays on (Spark's
+# default threshold, pinned here): it keeps the latest row of every key in
+# each map partition before the shuffle, so a key whose copies make up a
+# large share of the feed reaches the reducer as one row per map task.
 SESSION_DEFAULTS = {
-    "spark.sql.optimizer.windowGroupLimitThreshold": "-1",
+    "spark.sql.optimizer.windowGroupLimitThreshold": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
