@@ -46,12 +46,16 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at storage every executor can reach.
-    Only when it is unset (a local run) is a fresh scratch folder made and
-    registered, so that ``DataFrame.checkpoint()`` works there too.
+    On a cluster this setting must point at storage every executor can
+    reach, and it is required there: a folder on one machine would not
+    survive the loss of that machine.  Only a local session without the
+    setting gets a fresh scratch folder, registered so that
+    ``DataFrame.checkpoint()`` works there too.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="tillroll-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
