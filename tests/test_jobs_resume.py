@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.conftest import assert_same_rows, rows_of
 from tillroll.plans import loading, reports, revenue
 
@@ -59,3 +61,20 @@ def test_run_all_reports_resumes_and_counts_rows(spark, small, tmp_path):
     assert set(log) == set(reports.REPORTS)
     for name, fn in reports.REPORTS.items():
         assert log[name] == fn(small).count()
+
+
+def test_a_failed_report_is_not_logged_and_a_rerun_finishes_it(spark, small, tmp_path):
+    target = str(tmp_path / "failing")
+    subset = dict(list(reports.REPORTS.items())[:4])
+
+    def broken(star):
+        raise RuntimeError("report failed")
+
+    with pytest.raises(RuntimeError):
+        reports.run_all_reports(spark, small, target, reports={**subset, "broken": broken}, parallelism=3)
+    logged = set(reports._committed(spark, f"{target}/_committed"))
+    assert "broken" not in logged
+    log = {r.report: r.row_count for r in reports.run_all_reports(spark, small, target, reports=subset).collect()}
+    assert set(log) == set(subset)
+    for name, fn in subset.items():
+        assert log[name] == fn(small).count()

@@ -151,7 +151,7 @@ def export_report_csv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
-    """Write every reference report to its own folder; returns (report, row_count)."""
+    """Write every standard report to its own folder; returns (report, row_count)."""
     return reports.run_all_reports(spark, load_star(spark, root), scratch_path(spark, "reports"))
 
 

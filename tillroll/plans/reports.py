@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor, as_completed
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,7 +51,7 @@ def export_report_csv(spark: SparkSession, report: DataFrame, path: str) -> Data
 
 # --- all reports -------------------------------------------------------------
 
-# The reference workload's reports, each with its default parameters.
+# The standard report set, each report with its default parameters.
 REPORTS = {
     "loss_making_lines": revenue.loss_making_lines,
     "profit_range": revenue.profit_range,
@@ -93,13 +95,18 @@ def _commit(spark: SparkSession, log_path: str, report: str, rows: int) -> None:
     spark.createDataFrame([(report, rows)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log_path)
 
 
-def run_all_reports(spark: SparkSession, star: Star, target: str, reports: dict | None = None) -> DataFrame:
+def run_all_reports(spark: SparkSession, star: Star, target: str, reports: dict | None = None,
+                    parallelism: int = 4) -> DataFrame:
     """Compute every report into ``<target>/<report>`` and return (report, row_count).
 
     The current lines are reduced once and written to ``<target>/_current_lines``,
     and every report reads that table instead of reducing the feed again.
-    Each finished report is appended to the log ``<target>/_committed``; a
-    restart skips logged reports and overwrites any folder left half-written.
+    Most reports end in a small aggregate whose last stages use few tasks,
+    so up to ``parallelism`` reports are submitted at once from a thread
+    pool and keep the executors busy between each other's stages.  Each
+    finished report is appended to the log ``<target>/_committed`` (from
+    this thread only, one append at a time); a restart skips logged reports
+    and overwrites any folder left half-written.
     """
     reports = REPORTS if reports is None else reports
     log_path = f"{target}/_committed"
@@ -109,12 +116,17 @@ def run_all_reports(spark: SparkSession, star: Star, target: str, reports: dict
         star.lines().write.mode("overwrite").parquet(current_path)
         _commit(spark, log_path, CURRENT_LINES, spark.read.parquet(current_path).count())
     reduced = star.with_current(spark.read.parquet(current_path))
-    for name, report in reports.items():
-        if name in done:
-            continue
+
+    def write(name: str) -> tuple[str, int]:
         out = f"{target}/{name}"
-        report(reduced).write.mode("overwrite").parquet(out)
-        _commit(spark, log_path, name, spark.read.parquet(out).count())
+        reports[name](reduced).write.mode("overwrite").parquet(out)
+        return name, spark.read.parquet(out).count()
+
+    pending = [name for name in reports if name not in done]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        for finished in as_completed([pool.submit(write, name) for name in pending]):
+            name, rows = finished.result()
+            _commit(spark, log_path, name, rows)
     log = spark.read.parquet(log_path).where(F.col("report") != CURRENT_LINES)
     return log.groupBy("report").agg(F.max("row_count").alias("row_count"))
 
