@@ -198,3 +198,27 @@ def test_a_hot_key_of_copies_and_versions_keeps_its_latest_row(spark):
     assert len(rows) == 1 and rows[0]["quantity"] == 4
     assert rows[0]["loaded_at"] == t2.replace(tzinfo=None)
     assert current.count() == 301
+
+
+def test_store_cohort_mix_shares_add_up_per_store(star):
+    rows = stores.store_cohort_mix(star).collect()
+    assert {r.storekey for r in rows} == {10, 11, 20, 30}           # the web store (99) is left out
+    for key in {10, 11, 20}:
+        assert sum(r.revenue_share for r in rows if r.storekey == key) == pytest.approx(1.0)
+    # Store 30 sells only at a price of zero: its shares are unknown, not a division error.
+    assert [r.revenue_share for r in rows if r.storekey == 30] == [None]
+    store_10 = {r.cohort_bucket: r for r in rows if r.storekey == 10}
+    # Shopper 1 starts in 1985 and shopper 2 in 1986; only current versions count,
+    # and unit prices 1.005 + 100.0 round once, at the end, to 101.01.
+    assert store_10["1980 - 1985"].total_items == 2 and store_10["1980 - 1985"].total_revenue == 101.01
+    assert store_10["1986 - 1990"].total_items == 2 and store_10["1986 - 1990"].total_revenue == 200.0
+
+
+def test_category_monthly_share_splits_each_month(star):
+    rows = revenue.category_monthly_share(star).collect()
+    months = {(r.year, r.monthnumber) for r in rows}
+    for month in months:
+        shares = [r.revenue_share for r in rows if (r.year, r.monthnumber) == month]
+        assert sum(s for s in shares if s is not None) == pytest.approx(1.0) or all(s is None for s in shares)
+    feb_2016 = {r.categoryname: r for r in rows if (r.year, r.monthnumber) == (2016, 2)}
+    assert feb_2016["Computers"].total_revenue == 3.02 and feb_2016["Cameras "].total_revenue == 100.0

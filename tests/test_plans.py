@@ -20,7 +20,8 @@ LAZY_REPORTS = [name for name in (
     "country_area_vs_sales", "largest_stores", "store_profit_ranking", "geoarea_reach", "open_store_areas",
     "check_primary_keys", "check_foreign_keys", "duplicate_order_lines", "exchange_rate_check", "null_profile",
     "calendar_coverage", "fx_rate_gaps", "approx_buyers_by_store_country", "approx_geoarea_reach",
-    "approx_monthly_buyers", "approx_profit_quantiles", "rejected_order_lines")]
+    "approx_monthly_buyers", "approx_profit_quantiles", "rejected_order_lines", "category_monthly_share",
+    "store_cohort_mix")]
 
 
 def plan_text(df) -> str:

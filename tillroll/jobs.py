@@ -54,6 +54,7 @@ product_profitability = at_root(revenue.product_profitability)
 top_products_by_category = at_root(revenue.top_products_by_category)
 category_country_profit = at_root(revenue.category_country_profit)
 category_scorecard = at_root(revenue.category_scorecard)
+category_monthly_share = at_root(revenue.category_monthly_share)
 
 # Shoppers and cohorts
 shopper_cohorts = at_root(customers.shopper_cohorts)
@@ -75,6 +76,7 @@ country_area_vs_sales = at_root(stores.country_area_vs_sales)
 largest_stores = at_root(stores.largest_stores)
 store_profit_ranking = at_root(stores.store_profit_ranking)
 geoarea_reach = at_root(stores.geoarea_reach)
+store_cohort_mix = at_root(stores.store_cohort_mix)
 open_store_areas = at_root(stores.open_store_areas)
 size_revenue_correlation_by_store = at_root(stores.size_revenue_correlation_by_store)
 size_revenue_correlation_by_country = at_root(stores.size_revenue_correlation_by_country)

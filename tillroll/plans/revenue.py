@@ -228,3 +228,31 @@ def category_scorecard(star: Star) -> DataFrame:
     scored = scored.select("categoryname", *profit_columns(cost=False), "revenue_share")
     return (rank_all(scored, F.desc_nulls_first("total_profit"), "profit_rank")
             .orderBy("profit_rank", "categoryname"))
+
+
+def category_monthly_share(star: Star) -> DataFrame:
+    """Per order month and product category: lines, revenue and the
+    category's share of that month's revenue, to show each category's
+    seasonal peaks.
+
+    Lines are first reduced per (product, month), so a product sold on a
+    large share of lines reaches the product join as one row per month; the
+    month window then sees at most one row per category.  Lines of unknown
+    products are left out of both the category and the month totals, as in
+    the other category reports.
+    """
+    per_product = (_measured(star)
+                   .groupBy("productkey", F.year("orderdate").alias("year"),
+                            F.month("orderdate").alias("monthnumber"))
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("revenue_c").alias("revenue_c")))
+    per_category = (per_product.join(star.products.select("productkey", "categoryname"), "productkey")
+                    .groupBy("year", "monthnumber", "categoryname")
+                    .agg(F.sum("n").alias("n"), F.sum("revenue_c").alias("revenue_c")))
+    month = Window.partitionBy("year", "monthnumber")
+    share = F.try_divide(F.col("revenue_c").cast("double"),
+                         F.sum("revenue_c").over(month).cast("double"))
+    return (per_category.select("year", "monthnumber", "categoryname",
+                                F.col("n").cast("long").alias("total_items"),
+                                cents_to_amount("revenue_c").alias("total_revenue"),
+                                share.alias("revenue_share"))
+            .orderBy("year", "monthnumber", F.desc_nulls_first("total_revenue"), "categoryname"))

@@ -8,10 +8,10 @@ alone, never after a join to sales.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.bands import guarded_margin
+from tillroll.functions.bands import cohort_bucket, guarded_margin
 from tillroll.functions.money import micros_to_cents
 from tillroll.operators.measures import rounded_micros, unit_parts, with_unit_measures
 from tillroll.operators.stats import least_squares, pearson
@@ -139,3 +139,33 @@ def store_size_revenue_regression(star: Star, online: str = ONLINE) -> DataFrame
     """Least-squares line of a physical store's unit revenue on its floor area."""
     return least_squares(_store_size_pairs(star, online), "x", "y")
 
+
+
+def store_cohort_mix(star: Star, online: str = ONLINE) -> DataFrame:
+    """Per physical store and shopper start-year cohort: lines, unit revenue
+    and the cohort's share of the store's unit revenue.
+
+    Lines are reduced per (store, shopper) before the shopper table is
+    joined, so the join sees one row per store for even the busiest
+    shopper; the per-store window then sees at most one row per cohort.
+    Shoppers outside the cohort spans, or missing from the shopper table,
+    form the NULL cohort, so a store's shares always add up to one.
+    """
+    per_shopper = (with_unit_measures(star.lines())
+                   .groupBy("storekey", "customerkey")
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("price_m").alias("price_m")))
+    cohorts = star.shoppers.select("customerkey", cohort_bucket("startdt").alias("cohort_bucket"))
+    per_cohort = (per_shopper.join(cohorts, "customerkey", "left")
+                  .groupBy("storekey", "cohort_bucket")
+                  .agg(F.sum("n").alias("n"), F.sum("price_m").alias("price_m")))
+    physical = (star.stores.where(F.col("countryname") != online)
+                .select("storekey", "countryname", "state"))
+    store = Window.partitionBy("storekey")
+    share = F.try_divide(F.col("price_m").cast("double"),
+                         F.sum("price_m").over(store).cast("double"))
+    return (physical.join(per_cohort, "storekey")
+            .select("storekey", "countryname", "state", "cohort_bucket",
+                    F.col("n").cast("long").alias("total_items"),
+                    rounded_micros("price_m").alias("total_revenue"),
+                    share.alias("revenue_share"))
+            .orderBy("storekey", F.asc_nulls_last("cohort_bucket")))
