@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import cents_to_amount, line_revenue_cents
+from tillroll.session import checkpoint_dir
 from tillroll.sources.tables import Star
 
 SEGMENTS = 4
@@ -42,6 +43,11 @@ def customer_spend_segments(star: Star, k: int = SEGMENTS, seed: int = SEED,
         F.log1p(F.col("orders").cast("double")).alias("f_orders"),
         F.log1p(F.greatest(F.col("units"), F.lit(0)).cast("double")).alias("f_units"),
         F.log1p(F.greatest(F.col("revenue_c"), F.lit(0)).cast("double") / 100.0).alias("f_revenue"))
+    # The features feed the scaler fit, every k-means pass and the labelled
+    # output; written once to the shared checkpoint folder, the line
+    # reduction behind them runs once instead of for each of those reads.
+    checkpoint_dir(spend.sparkSession)
+    logged = logged.checkpoint(eager=True)
     assembled = VectorAssembler(inputCols=["f_orders", "f_units", "f_revenue"],
                                 outputCol="raw").transform(logged)
     scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True,
