@@ -15,6 +15,7 @@ from tests.conftest import assert_same_rows, rows_of
 from tillroll.plans import loading, revenue
 from tillroll.sources.tables import table_path
 from tillroll.streaming import jobs as streams
+from tillroll.streaming.feed import committed_versions
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +74,12 @@ def test_margin_band_stream_equals_batch(spark, small, landed, tmp_path):
     got = _run_twice(landed, tmp_path, lambda src, out: streams.stream_margin_band_counts(
         spark, src, out, max_files_per_trigger=1))
     assert_same_rows(rows_of(got), rows_of(revenue.margin_band_distribution(small)))
+    # One file per micro-batch; each of the two runs keeps only its last two versions.
+    sink = str(tmp_path / "out" / "totals")
+    kept = sorted(int(name[2:]) for name in os.listdir(sink) if name.startswith("v="))
+    half, total = len(landed) // 2, len(landed)
+    assert kept == [half - 2, half - 1, total - 2, total - 1]
+    assert committed_versions(spark, sink) == list(range(total))
 
 
 def test_late_arrivals_count_every_distinct_row(spark, small, landed, tmp_path):

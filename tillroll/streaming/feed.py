@@ -86,3 +86,33 @@ def commit_version(spark: SparkSession, sink: str, batch_id: int, build) -> bool
 def unix_micros_at_day(date_col, days: int = 0):
     """Microseconds since the epoch at UTC midnight starting ``date + days``."""
     return (F.unix_date(date_col).cast("long") + days) * 86_400_000_000
+
+
+class RunVersions:
+    """A versioned sink as written by one run of a stream.
+
+    Commits go through :func:`commit_version`.  Versions written by this run
+    are removed once ``keep`` newer ones exist, so a long-running stream
+    does not keep a full copy of its totals per micro-batch; a reader of the
+    newest version always finds it, and versions left by earlier runs are
+    never touched.
+    """
+
+    def __init__(self, spark: SparkSession, sink: str, keep: int = 2):
+        self.spark, self.sink, self.keep = spark, sink, max(1, keep)
+        self.written: list[int] = []
+
+    def commit(self, batch_id: int, build) -> bool:
+        if not commit_version(self.spark, self.sink, batch_id, build):
+            return False
+        self.written.append(batch_id)
+        while len(self.written) > self.keep:
+            _remove_folder(self.spark, f"{self.sink}/v={self.written.pop(0)}")
+        return True
+
+
+def _remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder through the Hadoop file system that holds it (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)

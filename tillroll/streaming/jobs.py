@@ -20,7 +20,7 @@ from tillroll.functions.money import cents_to_amount, line_profit_cents, line_re
 from tillroll.plans.loading import BUCKET_WIDTH, upsert_keyed_table
 from tillroll.sources.schemas import LINE_COLUMNS
 from tillroll.streaming.changes import signed, superseded
-from tillroll.streaming.feed import (ARRIVAL_DELAY, commit_version, drain, latest_version,
+from tillroll.streaming.feed import (ARRIVAL_DELAY, RunVersions, drain, latest_version,
                                      read_feed_stream, unix_micros_at_day)
 
 LATE_AFTER_DAYS = 3
@@ -57,12 +57,13 @@ def _retracting_stream(spark: SparkSession, source: str, target: str, contributi
                        width: int, max_files_per_trigger: int | None) -> None:
     """Run a stream whose totals are ``merge(previous, signed contributions)`` per batch."""
     paths = _paths(target)
+    sink = RunVersions(spark, paths["totals"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         incoming, outgoing = superseded(spark, batch, paths["lines"], width)
         delta = signed(incoming, outgoing, contribution)
         # Totals first, keyed by batch id; the idempotent line upsert second.
-        commit_version(spark, paths["totals"], batch_id, lambda previous: merge(previous, delta))
+        sink.commit(batch_id, lambda previous: merge(previous, delta))
         upsert_keyed_table(spark, batch, paths["lines"], width)
 
     stream = read_feed_stream(spark, source, max_files_per_trigger)
@@ -141,6 +142,7 @@ def stream_late_arrivals(spark: SparkSession, source: str, target: str, delay: s
                          days: int = LATE_AFTER_DAYS, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per order day: distinct rows that arrived on time and late, and the longest delay in days."""
     paths = _paths(target)
+    sink = RunVersions(spark, paths["totals"])
     rows = _distinct_rows(read_feed_stream(spark, source, max_files_per_trigger), delay)
     delay_days = (F.floor(F.unix_micros(F.col("loaded_at")) / 86_400_000_000).cast("long")
                   - F.unix_date(F.col("orderdate")))
@@ -150,7 +152,7 @@ def stream_late_arrivals(spark: SparkSession, source: str, target: str, delay: s
         F.max(delay_days).cast("int").alias("max_delay_days"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        commit_version(spark, paths["totals"], batch_id, lambda previous: batch)
+        sink.commit(batch_id, lambda previous: batch)
 
     drain(counts.writeStream.outputMode("complete").foreachBatch(apply), paths["checkpoint"])
     return latest_version(spark, paths["totals"]).select(
@@ -168,6 +170,7 @@ def stream_windowed_daily_revenue(spark: SparkSession, source: str, target: str,
     the close are dropped and counted per day.
     """
     paths = _paths(target)
+    sink = RunVersions(spark, paths["totals"])
     rows = _distinct_rows(read_feed_stream(spark, source, max_files_per_trigger), delay)
     window_end = unix_micros_at_day(F.col("orderdate"), close_after_days)
     marked = rows.withColumn("accepted", F.unix_micros(F.col("loaded_at")) < window_end)
@@ -188,7 +191,7 @@ def stream_windowed_daily_revenue(spark: SparkSession, source: str, target: str,
                            F.lit(0).cast("long").alias("revenue_n"), F.lit(1).alias("dropped_rows"),
                            F.lit(1).alias("sign")))
         delta = signed(incoming, outgoing, contribution).unionByName(dropped)
-        commit_version(spark, paths["totals"], batch_id, lambda previous: merge(previous, delta))
+        sink.commit(batch_id, lambda previous: merge(previous, delta))
         upsert_keyed_table(spark, accepted, paths["lines"], width)
 
     drain(marked.writeStream.foreachBatch(apply), paths["checkpoint"])
@@ -206,12 +209,13 @@ def stream_approx_buyers_by_store_country(spark: SparkSession, source: str, stor
     kept in the checkpoint, so a restart resumes them instead of recounting.
     """
     paths = _paths(target)
+    sink = RunVersions(spark, paths["totals"])
     rows = read_feed_stream(spark, source, max_files_per_trigger).select("storekey", "customerkey")
     sketches = (rows.join(stores.select("storekey", "countryname"), "storekey")
                 .groupBy("countryname").agg(F.hll_sketch_agg("customerkey", lg_k).alias("sketch")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        commit_version(spark, paths["totals"], batch_id, lambda previous: batch)
+        sink.commit(batch_id, lambda previous: batch)
 
     drain(sketches.writeStream.outputMode("complete").foreachBatch(apply), paths["checkpoint"])
     return latest_version(spark, paths["totals"]).select(
