@@ -89,7 +89,11 @@ def load_order_lines(star: Star, target: str) -> dict:
         "outcome": F.when(F.col("reason").isNull(), OUTCOME_CLEAN).otherwise(OUTCOME_REJECTED),
         "order_year": F.year("orderdate"),
     })
-    (validated.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    # Rebalance on the partition columns: each year is written by tasks of
+    # the advisory size (AQE splits a year holding a large share of the
+    # lines) rather than by every task of the plan, one small file each.
+    (validated.hint("rebalance", "outcome", "order_year")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("outcome", "order_year").parquet(target))
     return {"clean": f"{target}/outcome={OUTCOME_CLEAN}", "rejected": f"{target}/outcome={OUTCOME_REJECTED}"}
 
@@ -130,9 +134,10 @@ def upsert_keyed_table(spark: SparkSession, updates: DataFrame, table: str,
 
     Only the stored buckets that ``updates`` touch are read (a semi join on
     the partition column prunes the rest).  ``decorate`` may add columns
-    computed from the merged rows.  The merged rows are checkpointed to the
-    shared checkpoint folder before the overwrite, so the write never reads
-    the files it replaces.  Returns the merged rows of the touched buckets.
+    computed from the merged rows.  The merged rows are clustered by bucket
+    (one file per bucket and write) and checkpointed to the shared
+    checkpoint folder before the overwrite, so the write never reads the
+    files it replaces.  Returns the merged rows of the touched buckets.
     """
     checkpoint_dir(spark)
     updates = updates.select(*LINE_COLUMNS).withColumn("key_bucket", key_bucket(width))
@@ -144,7 +149,12 @@ def upsert_keyed_table(spark: SparkSession, updates: DataFrame, table: str,
     merged = merge_versions(existing, updates)
     if decorate is not None:
         merged = decorate(merged)
-    merged = merged.withColumn("key_bucket", key_bucket(width)).checkpoint(eager=True)
+    # Gather each bucket into one task before writing: otherwise every task
+    # writes a file into every bucket it holds, and the file count grows
+    # with tasks times buckets.  After the merge a key occurs once, so a
+    # bucket holds at most ``width`` orders' lines.
+    merged = (merged.withColumn("key_bucket", key_bucket(width))
+              .repartition("key_bucket").checkpoint(eager=True))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("key_bucket").parquet(table))
     return merged
@@ -210,8 +220,10 @@ def enriched_order_lines(star: Star) -> DataFrame:
 
 
 def enrich_order_lines(star: Star, target: str) -> str:
-    """Write the wide table partitioned by order year; returns its path."""
+    """Write the wide table partitioned by order year, rebalanced so that each
+    year gets files of the advisory size; returns its path."""
     (enriched_order_lines(star).withColumn("order_year", F.col("year"))
+     .hint("rebalance", "order_year")
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("order_year").parquet(target))
     return target
