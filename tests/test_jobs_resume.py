@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from tests.conftest import assert_same_rows, rows_of
@@ -78,3 +80,13 @@ def test_a_failed_report_is_not_logged_and_a_rerun_finishes_it(spark, small, tmp
     assert set(log) == set(subset)
     for name, fn in subset.items():
         assert log[name] == fn(small).count()
+
+
+def test_keyed_table_has_one_file_per_bucket(spark, small, tmp_path):
+    table = str(tmp_path / "keyed")
+    loading.merge_into_table(spark, small, table, width=64)
+    buckets = [d for d in os.listdir(table) if d.startswith("key_bucket=")]
+    assert len(buckets) > 8
+    for bucket in buckets:
+        files = [f for f in os.listdir(os.path.join(table, bucket)) if f.endswith(".parquet")]
+        assert len(files) == 1, bucket
