@@ -222,3 +222,13 @@ def test_category_monthly_share_splits_each_month(star):
         assert sum(s for s in shares if s is not None) == pytest.approx(1.0) or all(s is None for s in shares)
     feb_2016 = {r.categoryname: r for r in rows if (r.year, r.monthnumber) == (2016, 2)}
     assert feb_2016["Computers"].total_revenue == 3.02 and feb_2016["Cameras "].total_revenue == 100.0
+
+
+def test_order_basket_size_counts_orders_per_buyer_and_year(star):
+    rows = {(r.countryfull, r.order_year): r for r in customers.order_basket_size(star).collect()}
+    us_2016 = rows[("United States", 2016)]
+    # Order 1 has two current lines: 3 x 1.005 (3.02) and 1 x 100.0; its older version does not count.
+    assert (us_2016.orders, us_2016.lines, us_2016.units, us_2016.revenue) == (1, 2, 4, 103.02)
+    assert us_2016.lines_per_order == 2.0 and us_2016.revenue_per_order == pytest.approx(103.02)
+    germany = rows[("Germany", 2021)]
+    assert (germany.orders, germany.lines, germany.revenue, germany.revenue_per_order) == (2, 2, 10.0, 5.0)

@@ -64,6 +64,7 @@ state_category_spend = at_root(customers.state_category_spend)
 cohort_top_category = at_root(customers.cohort_top_category)
 cohort_spend = at_root(customers.cohort_spend)
 state_cohort_spend = at_root(customers.state_cohort_spend)
+order_basket_size = at_root(customers.order_basket_size)
 cohort_top_product = at_root(customers.cohort_top_product)
 
 # Per-buyer windows
