@@ -232,3 +232,18 @@ def test_order_basket_size_counts_orders_per_buyer_and_year(star):
     assert us_2016.lines_per_order == 2.0 and us_2016.revenue_per_order == pytest.approx(103.02)
     germany = rows[("Germany", 2021)]
     assert (germany.orders, germany.lines, germany.revenue, germany.revenue_per_order) == (2, 2, 10.0, 5.0)
+
+
+def test_delivery_lag_counts_late_missing_and_early_deliveries(spark):
+    def delivered(orderkey, days):
+        row = _line(orderkey, 1, "2021-03-10", 1, 10, 1, 1, 10.0, 5.0, 1.0)
+        if days is not None:
+            row["deliverydate"] = row["orderdate"] + dt.timedelta(days=days)
+        return row
+    lag_star = make_star(spark, order_lines=[delivered(1, 2), delivered(2, 9), delivered(3, None), delivered(4, -1)],
+                         stores=STORES)
+    rows = stores.delivery_lag_by_store(lag_star).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r.storekey, r.order_month, r.lines, r.delivered_lines) == (10, dt.date(2021, 3, 1), 4, 3)
+    assert r.avg_lag_days == pytest.approx(10 / 3) and r.max_lag_days == 9 and r.late_lines == 1

@@ -78,6 +78,7 @@ largest_stores = at_root(stores.largest_stores)
 store_profit_ranking = at_root(stores.store_profit_ranking)
 geoarea_reach = at_root(stores.geoarea_reach)
 store_cohort_mix = at_root(stores.store_cohort_mix)
+delivery_lag_by_store = at_root(stores.delivery_lag_by_store)
 open_store_areas = at_root(stores.open_store_areas)
 size_revenue_correlation_by_store = at_root(stores.size_revenue_correlation_by_store)
 size_revenue_correlation_by_country = at_root(stores.size_revenue_correlation_by_country)

@@ -169,3 +169,32 @@ def store_cohort_mix(star: Star, online: str = ONLINE) -> DataFrame:
                     rounded_micros("price_m").alias("total_revenue"),
                     share.alias("revenue_share"))
             .orderBy("storekey", F.asc_nulls_last("cohort_bucket")))
+
+
+LATE_DELIVERY_DAYS = 7
+
+
+def delivery_lag_by_store(star: Star, late_after_days: int = LATE_DELIVERY_DAYS) -> DataFrame:
+    """Per store and order month: lines, lines with a delivery date, mean and
+    longest days from order to delivery, and lines delivered more than
+    ``late_after_days`` after their order, to compare fulfilment across stores.
+
+    Days are counted as delivered, so a delivery dated before its order
+    shows as a negative lag rather than being hidden.  Lines are reduced per
+    (store, month) before the store table is joined; lines of stores missing
+    from it are left out, as in the other store reports.
+    """
+    lag = F.datediff("deliverydate", "orderdate")
+    per_store = (star.lines()
+                 .groupBy("storekey", F.trunc("orderdate", "month").alias("order_month"))
+                 .agg(F.count(F.lit(1)).alias("lines"),
+                      F.count("deliverydate").alias("delivered_lines"),
+                      F.avg(lag).alias("avg_lag_days"),
+                      F.max(lag).alias("max_lag_days"),
+                      F.count_if(lag > late_after_days).alias("late_lines")))
+    stores = star.stores.select("storekey", "countryname")
+    return (stores.join(per_store, "storekey")
+            .select("storekey", "countryname", "order_month", F.col("lines").cast("long"),
+                    F.col("delivered_lines").cast("long"), "avg_lag_days", "max_lag_days",
+                    F.col("late_lines").cast("long"))
+            .orderBy("storekey", "order_month"))
