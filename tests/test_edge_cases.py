@@ -247,3 +247,12 @@ def test_delivery_lag_counts_late_missing_and_early_deliveries(spark):
     r = rows[0]
     assert (r.storekey, r.order_month, r.lines, r.delivered_lines) == (10, dt.date(2021, 3, 1), 4, 3)
     assert r.avg_lag_days == pytest.approx(10 / 3) and r.max_lag_days == 9 and r.late_lines == 1
+
+
+def test_category_order_reach_shares_orders_per_year(star):
+    rows = {(r.order_year, r.categoryname): r for r in revenue.category_order_reach(star).collect()}
+    # 2016 has one order holding a Computers line and a "Cameras " line.
+    assert rows[(2016, "Computers")].order_share == 1.0 and rows[(2016, "Cameras ")].order_share == 1.0
+    # 2021 has two orders, one with a Computers line and one with a "Toys, Gifts" line.
+    r = rows[(2021, "Computers")]
+    assert (r.orders, r.year_orders, r.order_share, r.lines_per_order) == (1, 2, 0.5, 1.0)

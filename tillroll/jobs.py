@@ -55,6 +55,7 @@ top_products_by_category = at_root(revenue.top_products_by_category)
 category_country_profit = at_root(revenue.category_country_profit)
 category_scorecard = at_root(revenue.category_scorecard)
 category_monthly_share = at_root(revenue.category_monthly_share)
+category_order_reach = at_root(revenue.category_order_reach)
 
 # Shoppers and cohorts
 shopper_cohorts = at_root(customers.shopper_cohorts)

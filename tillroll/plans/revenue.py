@@ -256,3 +256,28 @@ def category_monthly_share(star: Star) -> DataFrame:
                                 cents_to_amount("revenue_c").alias("total_revenue"),
                                 share.alias("revenue_share"))
             .orderBy("year", "monthnumber", F.desc_nulls_first("total_revenue"), "categoryname"))
+
+
+def category_order_reach(star: Star) -> DataFrame:
+    """Per order year and product category: the orders with at least one line
+    of the category, their share of all orders of the year, and the mean
+    lines of the category per such order, to see which categories pull orders.
+
+    An order of a year is an order key with a current line dated that year.
+    Lines are reduced per (year, category, order) with a partial aggregate,
+    so a very large order costs one row per category; the year's order
+    count is a distinct count of its own.  Lines of unknown products count
+    toward the year's orders but toward no category.
+    """
+    lines = star.lines().select("orderkey", "productkey", F.year("orderdate").alias("order_year"))
+    per_order = (lines.join(star.products.select("productkey", "categoryname"), "productkey")
+                 .groupBy("order_year", "categoryname", "orderkey").agg(F.count(F.lit(1)).alias("n")))
+    per_category = (per_order.groupBy("order_year", "categoryname")
+                    .agg(F.count(F.lit(1)).alias("orders"), F.sum("n").alias("lines")))
+    per_year = lines.groupBy("order_year").agg(F.count_distinct("orderkey").alias("year_orders"))
+    return (per_category.join(per_year, "order_year")
+            .select("order_year", "categoryname", F.col("orders").cast("long"),
+                    F.col("year_orders").cast("long"),
+                    (F.col("orders") / F.col("year_orders")).alias("order_share"),
+                    (F.col("lines") / F.col("orders")).alias("lines_per_order"))
+            .orderBy("order_year", F.desc("orders"), "categoryname"))
