@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 #: Texts are handed to a function in slices of about this many bytes, so a
 #: worker's memory doesn't depend on how long the documents are.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 #: Translates UTF-8 bytes so that words are what lies between spaces: A-Z
 #: become lower case, ASCII letters, digits and all other letters' bytes

@@ -5,9 +5,10 @@ them all.  From each such window the n-gram with the smallest hash is its
 anchor; equal windows have equal anchors, so neighbouring windows with one
 anchor travel together as a span.  Most spans settle by their hashes: an
 anchor that occurs once repeats nothing, and a span that occurred before is
-repeated as a whole.  Only where an anchor has different spans are the texts
-themselves compared, with suffix arrays: strings that start alike become
-neighbours, and their common prefixes show the repeated windows.
+repeated as a whole.  Only where spans differ but agree on one side of their
+anchor are the texts themselves compared, with suffix arrays: strings that
+start alike become neighbours, and their common prefixes show the repeated
+windows.
 """
 
 from __future__ import annotations
@@ -29,14 +30,20 @@ from tillroll.llm.word_hashes import mix, polynomial_sums
 
 WINDOW = 100
 ANCHOR = 24
+#: Every window holds its anchor and so many bytes before or after it.
+SIDE = (WINDOW - ANCHOR) // 2
 #: Suffix arrays are built over about this many bytes at a time.
 COMPARED_BYTES = 2 << 20
 
-assert WINDOW <= DEPTH
+assert WINDOW <= min(DEPTH, 126)
 
 
 def _spans(texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
-    """Text number, start, windows, anchor hash and content hash of all spans."""
+    """Text number, start, windows, anchor, content and side hashes of all spans.
+
+    The side hashes are 11 bits each for the bytes before and after the
+    anchor, or 0 where the span has no window that holds them.
+    """
     sizes = np.array([len(text or b"") for text in texts], np.int64)
     ends = np.cumsum(sizes)
     data = np.frombuffer(b"".join(text or b"" for text in texts), np.uint8)
@@ -46,7 +53,7 @@ def _spans(texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
     np.add.at(edges, (ends - WINDOW + 1)[long], -1)
     valid = np.cumsum(edges[:-1], dtype=np.int8) > 0
     if not valid.any():
-        return tuple(np.empty(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.empty(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64, np.uint64, np.int64, np.int64))
     sums, inverses = polynomial_sums(data)
     grams = mix((sums[ANCHOR:] - sums[:-ANCHOR]) * inverses[:len(data) - ANCHOR + 1])
     place_bits = np.uint64(max(24, len(data).bit_length()))
@@ -65,11 +72,24 @@ def _spans(texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
     anchor = (least[start] & np.uint64((1 << int(place_bits)) - 1)).astype(np.int64)
     content = mix((sums[start + windows + WINDOW - 1] - sums[start]) * inverses[start] + windows.astype(np.uint64))
     doc = np.searchsorted(ends, start, "right")
-    return doc, start - (ends - sizes)[doc], windows, grams[anchor], content
+
+    def side(begin: np.ndarray, present: np.ndarray) -> np.ndarray:
+        begin = np.where(present, begin, 0)
+        value = mix((sums[begin + ANCHOR + SIDE] - sums[begin]) * inverses[begin]) >> np.uint64(53)
+        return np.where(present, value.astype(np.int64) + 1, 0)
+
+    before_anchor = side(anchor - SIDE, start <= anchor - SIDE)
+    after_anchor = side(anchor, start + windows > anchor - SIDE + 1)
+    return doc, start - (ends - sizes)[doc], windows, grams[anchor], content, before_anchor, after_anchor
 
 
 def _find_spans(docs: DataFrame) -> DataFrame:
-    """All spans, by anchor.  Those already repeated within a task's slice are ``known``."""
+    """All spans, packed to be shuffled.
+
+    ``anchor`` ends in the two side hashes of 12 bits, ``content`` in the
+    number of windows and a flag for spans already repeated within a task's
+    slice.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end in text_slices(batch.column(1)):
@@ -78,7 +98,7 @@ def _find_spans(docs: DataFrame) -> DataFrame:
                 # Documents in id order, so that the first of equal spans is the earliest.
                 rank = np.array(sorted(range(len(ids)), key=ids.to_pylist().__getitem__), np.int64)
                 part = part.take(pa.array(rank))
-                doc, start, windows, anchor, content = _spans(part.column(1).to_pylist())
+                doc, start, windows, anchor, content, left, right = _spans(part.column(1).to_pylist())
                 order = np.lexsort((np.arange(len(doc)), content, anchor))
                 known = np.zeros(len(doc), bool)
                 a, b = order[1:], order[:-1]
@@ -86,34 +106,44 @@ def _find_spans(docs: DataFrame) -> DataFrame:
                 # Known ones need no company; they are dealt out evenly.
                 anchor[known] = mix(content[known] + doc[known].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0).take(pa.array(doc)), pa.array(start), pa.array(windows.astype(np.int32)),
-                    pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), pa.array(known)],
-                    names=["doc_id", "start", "windows", "anchor", "content", "known"])
+                    part.column(0).take(pa.array(doc)), pa.array(start),
+                    pa.array((anchor >> np.uint64(24) << np.uint64(24)).view(np.int64) | left << 12 | right),
+                    pa.array((content >> np.uint64(8) << np.uint64(8)).view(np.int64) | windows << 1 | known)],
+                    names=["doc_id", "start", "anchor", "content"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(
-        run, f"doc_id {id_type}, start long, windows int, anchor long, content long, known boolean")
+        run, f"doc_id {id_type}, start long, anchor long, content long")
 
 
 def _settle(spans: DataFrame) -> DataFrame:
     """Spans that are repeated (``anchor`` NULL) or must be compared by text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "anchor"):
-            anchor, content = table["anchor"].to_numpy(), table["content"].to_numpy()
-            known = table["known"].to_numpy(zero_copy_only=False)
+        for table in whole_groups(batches, "group"):
+            anchor, sides, content = (table[c].to_numpy() for c in ("group", "anchor", "content"))
+            known = content & 1 > 0
             new_anchor = np.concatenate([[True], anchor[1:] != anchor[:-1]])
             new = new_anchor | np.concatenate([[True], content[1:] != content[:-1]]) | known
+            first = np.flatnonzero(new & ~known)
+            group = np.cumsum(new_anchor)[first]
+            shared = np.zeros(len(first), bool)
+            for shift in (0, 12):
+                side = sides[first] >> shift & 0xFFF
+                _, member, count = np.unique(group << 16 | side, return_inverse=True, return_counts=True)
+                shared |= (side > 0) & (count[member] > 1)
+            compared = np.zeros(len(table), bool)
+            compared[first[shared]] = True
             repeated = known | ~new
-            group = np.cumsum(new_anchor) - 1
-            different = np.bincount(group, new & ~known)
-            compared = new & ~known & (different[group] > 1)
             rows = np.flatnonzero(repeated | compared)
-            out = table.take(pa.array(rows)).select(["doc_id", "start", "windows"])
-            yield from out.append_column("anchor", pa.array(anchor[rows], pa.int64(), mask=repeated[rows])).to_batches()
+            yield from pa.table({
+                "doc_id": table["doc_id"].take(pa.array(rows)), "start": table["start"].take(pa.array(rows)),
+                "windows": pa.array((content[rows] >> 1 & 0x7F).astype(np.int32)),
+                "anchor": pa.array(anchor[rows], pa.int64(), mask=repeated[rows])}).to_batches()
 
     id_type = spans.schema["doc_id"].dataType.simpleString()
-    return spans.repartition("anchor").sortWithinPartitions("anchor", "content", "doc_id", "start").mapInArrow(
-        run, f"doc_id {id_type}, start long, windows int, anchor long")
+    group = F.shiftrightunsigned("anchor", 24)
+    return spans.repartition(group).sortWithinPartitions("anchor", "content", "doc_id", "start").withColumn(
+        "group", group).mapInArrow(run, f"doc_id {id_type}, start long, windows int, anchor long")
 
 
 def repeated_windows(rows: pa.Table) -> pa.Table:
@@ -195,16 +225,18 @@ def without_repeats(docs: DataFrame, result: T.StructType,
 
     def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            results, texts, spans = [], [], []
-            for text, found in zip(batch.column(1), batch.column(2)):
-                settled = not found.is_valid or not found.values.field(2).drop_null()
-                text = text.as_py()
-                results.append(outcome(text, ranges(found)) if settled else None)
-                texts.append(None if settled else text)
-                spans.append(None if settled else found.as_py())
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(results, arrow_type), pa.array(texts, pa.binary()),
-                pa.array(spans, batch.column(2).type)], names=["doc_id", "result", "text", "spans"])
+            for begin, end in text_slices(batch.column(1)):
+                part = batch.slice(begin, end - begin)
+                results, texts, spans = [], [], []
+                for text, found in zip(part.column(1), part.column(2)):
+                    settled = not found.is_valid or not found.values.field(2).drop_null()
+                    text = text.as_py()
+                    results.append(outcome(text, ranges(found)) if settled else None)
+                    texts.append(None if settled else text)
+                    spans.append(None if settled else found.as_py())
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0), pa.array(results, arrow_type), pa.array(texts, pa.binary()),
+                    pa.array(spans, part.column(2).type)], names=["doc_id", "result", "text", "spans"])
 
     def last_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

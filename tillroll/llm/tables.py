@@ -26,7 +26,7 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, name)
     _written.append(path)
-    rows.write.parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
