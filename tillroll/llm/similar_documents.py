@@ -2,9 +2,9 @@
 
 Documents are sets of word shingles; two are linked when their Jaccard
 similarity is high enough, and linked documents form a component.  Finding
-the links works on groups instead of documents: documents whose smallest
-shingle hash is equal form a group, and a token-group matrix stores which of
-the rarest shingles occur in each group.  Two linked documents share several
+the links works on groups instead of documents: documents that agree on the
+smallest hash of their more frequent shingles form a group, and a token-group
+matrix stores which of the rarest shingles occur in each group.  Two linked documents share several
 of those, so groups that share fewer are never opened.  Inside opened groups
 the whole sets are compared.
 """
@@ -76,7 +76,10 @@ def _signatures(doc_ids: pa.Array, texts: list[bytes | None], counts: np.ndarray
     set_id, group_id = np.zeros(len(texts), np.uint64), np.zeros(len(texts), np.uint64)
     if len(run):
         set_id[filled] = np.add.reduceat(mix(run + np.uint64(1)), first[filled])
-        group_id[filled] = np.minimum.reduceat(mix(run ^ np.uint64(0x5851F42D4C957F2D)), first[filled])
+        # Copies differ in rare shingles; the frequent half is what a family has in common.
+        frequent = np.arange(len(run)) - first[doc] >= n[doc] // 2
+        group_id[filled] = np.minimum.reduceat(
+            np.where(frequent, mix(run ^ np.uint64(0x5851F42D4C957F2D)), ~np.uint64(0)), first[filled])
     missing = n * (100 - percent) // 100  # of a document's shingles, so many may lack in a linked one
     depth = np.minimum(n, missing + SHARED)
     ends = np.cumsum(depth)
@@ -143,9 +146,10 @@ def link_sets(doc_ids: list, sets: list[np.ndarray], percent: int) -> list[tuple
 
     Starting from one document, those similar to it are taken in and then
     looked from in turn; documents already taken in are not compared again.
+    Parities of the sets rule out most others before the sets are compared.
     """
     sizes = np.array([len(s) for s in sets])
-    tokens, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    parities = np.array([_parity(s) for s in sets])
     order = sorted(range(len(doc_ids)), key=doc_ids.__getitem__)
     free = np.ones(len(sets), bool)
     links = []
@@ -155,23 +159,32 @@ def link_sets(doc_ids: list, sets: list[np.ndarray], percent: int) -> list[tuple
         free[start] = False
         waiting = [start]
         while waiting and free.any():
-            left = free[owner]
-            tokens, owner = tokens[left], owner[left]
             here = waiting.pop()
-            own = sets[here]
-            at = np.searchsorted(own, tokens)
-            common = np.bincount(owner[own[np.minimum(at, len(own) - 1)] == tokens], minlength=len(sets))
-            near = np.flatnonzero(free & (100 * common >= percent * (sizes + len(own) - common)))
+            own, left = sets[here], np.flatnonzero(free)
+            differing = (sizes[left] + len(own)) * (100 - percent) // (100 + percent)
+            near = left[np.bitwise_count(parities[left] ^ parities[here]).sum(1) <= differing]
+            common = np.array([len(np.intersect1d(own, sets[i], assume_unique=True)) for i in near], np.int64)
+            near = near[100 * common >= percent * (sizes[near] + len(own) - common)]
             free[near] = False
             waiting += near.tolist()
             links += [(doc_ids[start], doc_ids[i]) for i in near.tolist()]
     return links
 
 
+def _parity(shingle_set: np.ndarray) -> np.ndarray:
+    """512 bits, each telling whether an odd number of shingles falls on it.
+
+    Two sets differ in at least as many shingles as their parities in bits.
+    """
+    odd = np.bincount((shingle_set & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def _links(docs: DataFrame, visits: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``low, high`` with the group and block that they were found in."""
     places = visits.groupBy("doc_id").agg(F.collect_set(F.struct("group_id", "block")).alias("places"))
-    rows = docs.select("doc_id", F.col("text").cast("string").cast("binary").alias("text")).join(places, "doc_id")
+    rows = docs.select("doc_id", F.col("text").cast("string").cast("binary").alias("text")).join(
+        places.hint("merge"), "doc_id")  # one plan at every size
     id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
