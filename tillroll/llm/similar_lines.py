@@ -25,7 +25,7 @@ SIMILARITY_PERCENT = 80
 #: Lines of fewer different words are left alone; they say too little.
 MIN_WORDS = 5
 
-LINES = "doc_id {id_type}, line int, set_id long, n int, parity long, first_words array<long>"
+LINES = "doc_id {id_type}, line int, set_id long, n int, parity long, first_words array<int>"
 CANDIDATES = "doc_id {id_type}, line int, earlier_doc {id_type}, earlier_line int"
 
 
@@ -63,7 +63,7 @@ def _signatures(doc_ids: pa.Array, texts: list[bytes | None], counts: np.ndarray
         doc_ids.take(pa.array(doc)), pa.array((line[first] - first_line[doc]).astype(np.int32)),
         pa.array(set_id.view(np.int64)), pa.array(size.astype(np.int32)), pa.array(parity.view(np.int64)),
         pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)),
-                                 pa.array(word[taken].view(np.int64)))],
+                                 pa.array((word[taken] >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
         names=["doc_id", "line", "set_id", "n", "parity", "first_words"])
 
 
@@ -164,17 +164,19 @@ def removable_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT, min_word
     """
     lines = stored(line_signatures(docs, percent, min_words), "lines")
     sets = lines.groupBy("set_id").agg(F.min(F.struct("doc_id", "line", "n", "parity", "first_words")).alias("first"))
-    words = stored(sets.select(
-        "first.doc_id", "first.line", "first.n", "first.parity", F.posexplode("first.first_words").alias("at", "word")),
-        "first-words")
+    words = sets.select(
+        "first.doc_id", "first.line", "first.n", "first.parity", F.posexplode("first.first_words").alias("at", "word"))
     earliest = _candidates(words.withColumn("searching", F.lit(True)), percent, all_matches=False).groupBy(
         "doc_id", "line").agg(F.min(F.struct("earlier_doc", "earlier_line")).alias("earlier"))
-    checked = stored(_verified(earliest.select("doc_id", "line", "earlier.*"), docs, percent), "checked-lines")
+    earliest = stored(earliest.select("doc_id", "line", "earlier.*"), "possible-matches")
+    checked = stored(_verified(earliest, docs, percent), "checked-lines")
     failed = checked.where("not matches").select("doc_id", "line", F.lit(True).alias("searching"))
     matched = checked.where("matches").select("doc_id", "line")
     if not failed.isEmpty():
         again = words.join(failed, ["doc_id", "line"], "left").withColumn("searching", F.col("searching").isNotNull())
-        others = _verified(_candidates(again, percent, all_matches=True).distinct(), docs, percent)
+        again = again.join(again.where("searching").select("word").distinct(), "word", "left_semi")
+        others = stored(_candidates(again, percent, all_matches=True).distinct(), "other-matches")
+        others = _verified(others, docs, percent)
         matched = matched.unionAll(others.where("matches").select("doc_id", "line").distinct())
     firsts = sets.select("set_id", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line"))
     fate = firsts.join(matched.select(F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"),
