@@ -3,8 +3,8 @@
 Documents are sets of word shingles; two are linked when their Jaccard
 similarity is high enough, and linked documents form a component.  Finding
 the links works on groups instead of documents: documents that agree on the
-smallest hash of their more frequent shingles form a group, and a token-group
-matrix stores which of the rarest shingles occur in each group.  Two linked documents share several
+smallest hash of their shingles form a group, and a token-group matrix stores
+which of the rarest shingles occur in each group.  Two linked documents share several
 of those, so groups that share fewer are never opened.  Inside opened groups
 the whole sets are compared.
 """
@@ -29,6 +29,8 @@ SIMILARITY_PERCENT = 80
 SHARED = 8
 #: Larger groups are compared in blocks of about this many documents.
 BLOCK_DOCUMENTS = 1000
+#: Size of the sketches that rule out pairs; a power of two.
+PARITY_BITS = 4096
 
 SIGNATURES = "doc_id {id_type}, n long, set_id long, group_id long, shared int, tokens array<int>"
 
@@ -76,10 +78,7 @@ def _signatures(doc_ids: pa.Array, texts: list[bytes | None], counts: np.ndarray
     set_id, group_id = np.zeros(len(texts), np.uint64), np.zeros(len(texts), np.uint64)
     if len(run):
         set_id[filled] = np.add.reduceat(mix(run + np.uint64(1)), first[filled])
-        # Copies differ in rare shingles; the frequent half is what a family has in common.
-        frequent = np.arange(len(run)) - first[doc] >= n[doc] // 2
-        group_id[filled] = np.minimum.reduceat(
-            np.where(frequent, mix(run ^ np.uint64(0x5851F42D4C957F2D)), ~np.uint64(0)), first[filled])
+        group_id[filled] = np.minimum.reduceat(mix(run ^ np.uint64(0x5851F42D4C957F2D)), first[filled])
     missing = n * (100 - percent) // 100  # of a document's shingles, so many may lack in a linked one
     depth = np.minimum(n, missing + SHARED)
     ends = np.cumsum(depth)
@@ -172,11 +171,11 @@ def link_sets(doc_ids: list, sets: list[np.ndarray], percent: int) -> list[tuple
 
 
 def _parity(shingle_set: np.ndarray) -> np.ndarray:
-    """512 bits, each telling whether an odd number of shingles falls on it.
+    """``PARITY_BITS`` bits, each telling whether an odd number of shingles falls on it.
 
     Two sets differ in at least as many shingles as their parities in bits.
     """
-    odd = np.bincount((shingle_set & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    odd = np.bincount((shingle_set & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
