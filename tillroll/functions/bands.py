@@ -75,10 +75,10 @@ def line_ratio(profit_cents="profit_c", revenue_cents="revenue_c") -> Column:
 
 
 def guarded_margin(profit_cents, revenue_cents, scale: int = 4) -> Column:
-    """Margin of rounded totals: 0 for zero revenue, NULL for NULLs,
+    """Margin of rounded totals: 0 for zero revenue, even without a profit, NULL for other NULLs,
     else ``profit / revenue`` rounded half away from zero to ``scale`` places."""
     r, p = _col(revenue_cents), _col(profit_cents)
     exact = p.cast("decimal(20,0)") / r.cast("decimal(20,0)")
-    return (F.when(p.isNull() | r.isNull(), F.lit(None).cast("double"))
-            .when(r == 0, F.lit(0.0))
+    return (F.when(r == 0, F.lit(0.0))
+            .when(p.isNull() | r.isNull(), F.lit(None).cast("double"))
             .otherwise(F.round(exact, scale).cast("double")))

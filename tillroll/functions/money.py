@@ -36,8 +36,8 @@ def shift_round(value, divisor: int) -> Column:
     """``value / divisor`` rounded half away from zero, for a long ``value``."""
     v = _col(value)
     half = divisor // 2
-    magnitude = F.floor((F.abs(v) + half) / float(divisor))
-    return (F.signum(v) * magnitude).cast("long")
+    magnitude = F.call_function("div", F.abs(v) + half, F.lit(divisor))
+    return F.when(v < 0, -magnitude).otherwise(magnitude)
 
 
 def micros_to_cents(value) -> Column:

@@ -34,4 +34,4 @@ def canonical_label(col) -> Column:
 def clean_code(col) -> Column:
     """A code with surrounding white space removed, upper-cased ('usd ' is 'USD')."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.upper(F.trim(c))
+    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))

@@ -20,7 +20,7 @@ def pearson(pairs: DataFrame, x: str, y: str) -> DataFrame:
     denominator = F.col("sx") * F.col("sy")
     r = F.when((F.col("pairs") >= 2) & (denominator > 0), F.col("cov") / denominator)
     # Clamp rounding noise so the value stays a correlation.
-    r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    r = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
     return stats.select(F.col("pairs").cast("long"), r.alias("correlation"))
 
 
@@ -36,6 +36,5 @@ def least_squares(pairs: DataFrame, x: str, y: str) -> DataFrame:
     slope = F.when(ok, F.col("cxy") / F.col("vx"))
     intercept = F.when(ok, F.col("my") - F.col("cxy") / F.col("vx") * F.col("mx"))
     r2 = F.when(ok & (F.col("vy") > 0), F.col("cxy") * F.col("cxy") / (F.col("vx") * F.col("vy")))
-    r2 = F.when(ok & (F.col("vy") == 0), F.lit(1.0)).otherwise(r2)
     return stats.select(F.col("pairs").cast("long"), slope.alias("slope"),
                         intercept.alias("intercept"), r2.alias("r2"))

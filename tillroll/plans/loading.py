@@ -267,7 +267,8 @@ def incremental_load(spark: SparkSession, star: Star, target: str, days_per_comm
     side and the quarantine by its row changing.  After the write, the
     batch's day is appended to ``<target>/_batches``.
 
-    A restart resumes after the last logged day.  A batch interrupted
+    A restart applies the last logged day once more, since rows may have
+    arrived later that day, and resumes after it.  A batch interrupted
     before its log entry is simply applied again; the upsert is idempotent,
     so nothing is counted twice.  ``days_per_commit`` consecutive days may
     share one write (applying them one after another or together gives the
@@ -277,15 +278,20 @@ def incremental_load(spark: SparkSession, star: Star, target: str, days_per_comm
     done = committed_days(spark, log_path)
     last = done[-1] if done else None
     pending = [d for d in arrival_days(star.order_lines) if last is None or d > last]
+    day = F.to_date(F.col("loaded_at"))
+
+    def upsert_days(first, final) -> None:
+        updates = star.order_lines.where((day >= F.lit(first)) & (day <= F.lit(final)))
+        upsert_keyed_table(spark, updates, lines_path, width, decorate=lambda merged: with_reason(star, merged))
+
+    if last is not None:
+        upsert_days(last, last)
     commits = 0
     for start in range(0, len(pending), days_per_commit):
         if max_commits is not None and commits >= max_commits:
             break
         group = pending[start:start + days_per_commit]
-        day = F.to_date(F.col("loaded_at"))
-        updates = star.order_lines.where((day >= F.lit(group[0])) & (day <= F.lit(group[-1])))
-        upsert_keyed_table(spark, updates, lines_path, width,
-                           decorate=lambda merged: with_reason(star, merged))
+        upsert_days(group[0], group[-1])
         log = spark.createDataFrame([(d,) for d in group], "day DATE")
         log.coalesce(1).write.mode("append").parquet(log_path)
         commits += 1

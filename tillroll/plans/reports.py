@@ -184,7 +184,7 @@ def segment_drilldown(star: Star, category: str = revenue.DEFAULT_CATEGORY,
     # A level holds at most a few hundred members (countries, months).
     return rows.select(
         "level", "parent", "member", F.col("n").alias("lines"), *profit_columns(items=False),
-        (F.col("revenue_c") / F.sum("revenue_c").over(siblings)).alias("revenue_share"))
+        F.try_divide("revenue_c", F.sum("revenue_c").over(siblings)).alias("revenue_share"))
 
 
 def store_scorecard(star: Star, online: str = stores.ONLINE) -> DataFrame:

@@ -224,9 +224,12 @@ def category_scorecard(star: Star) -> DataFrame:
     # One row per category reaches these unpartitioned windows.
     everything = Window.partitionBy()
     scored = cats.withColumn(
-        "revenue_share", F.col("revenue_c").cast("double") / F.sum("revenue_c").over(everything))
+        "revenue_share", F.try_divide(F.col("revenue_c").cast("double"), F.sum("revenue_c").over(everything)))
     scored = scored.select("categoryname", *profit_columns(cost=False), "revenue_share")
-    return (rank_all(scored, F.desc_nulls_first("total_profit"), "profit_rank")
+    # A category without a profit total is listed first and pushes no other down.
+    ranked = rank_all(scored, F.desc_nulls_last("total_profit"), "profit_rank")
+    rank = F.when(F.col("total_profit").isNull(), F.lit(1)).otherwise(F.col("profit_rank"))
+    return (ranked.withColumn("profit_rank", rank.cast(ranked.schema["profit_rank"].dataType))
             .orderBy("profit_rank", "categoryname"))
 
 

@@ -18,10 +18,6 @@ from pyspark.sql import functions as F
 from tillroll.plans.loading import read_if_present
 from tillroll.sources.schemas import ORDER_LINES
 
-# How far behind the newest arrival a row may come and still be matched
-# against earlier copies; the feed arrives in loaded_at order.
-ARRIVAL_DELAY = "1 day"
-
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The order line feed at ``path`` as a stream with the fixed schema.

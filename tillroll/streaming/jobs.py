@@ -20,8 +20,7 @@ from tillroll.functions.money import cents_to_amount, line_profit_cents, line_re
 from tillroll.plans.loading import BUCKET_WIDTH, upsert_keyed_table
 from tillroll.sources.schemas import LINE_COLUMNS
 from tillroll.streaming.changes import signed, superseded
-from tillroll.streaming.feed import (ARRIVAL_DELAY, RunVersions, drain, latest_version,
-                                     read_feed_stream, unix_micros_at_day)
+from tillroll.streaming.feed import RunVersions, drain, latest_version, read_feed_stream, unix_micros_at_day
 
 LATE_AFTER_DAYS = 3
 
@@ -129,21 +128,21 @@ def _late(days: int = LATE_AFTER_DAYS):
     return F.unix_micros(F.col("loaded_at")) >= unix_micros_at_day(F.col("orderdate"), days)
 
 
-def _distinct_rows(stream: DataFrame, delay: str) -> DataFrame:
+def _distinct_rows(stream: DataFrame) -> DataFrame:
     """Drop exact repeats; rows equal in key and ``loaded_at`` are copies.
 
-    The watermark on ``loaded_at`` bounds the state kept for matching.
+    Every key is remembered for good: a watermark would discard rows of files
+    that land late.
     """
-    return (stream.withWatermark("loaded_at", delay)
-            .dropDuplicates(["orderkey", "linenumber", "loaded_at"]))
+    return stream.dropDuplicates(["orderkey", "linenumber", "loaded_at"])
 
 
-def stream_late_arrivals(spark: SparkSession, source: str, target: str, delay: str = ARRIVAL_DELAY,
+def stream_late_arrivals(spark: SparkSession, source: str, target: str,
                          days: int = LATE_AFTER_DAYS, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per order day: distinct rows that arrived on time and late, and the longest delay in days."""
     paths = _paths(target)
     sink = RunVersions(spark, paths["totals"])
-    rows = _distinct_rows(read_feed_stream(spark, source, max_files_per_trigger), delay)
+    rows = _distinct_rows(read_feed_stream(spark, source, max_files_per_trigger))
     delay_days = (F.floor(F.unix_micros(F.col("loaded_at")) / 86_400_000_000).cast("long")
                   - F.unix_date(F.col("orderdate")))
     counts = rows.groupBy("orderdate").agg(
@@ -160,7 +159,7 @@ def stream_late_arrivals(spark: SparkSession, source: str, target: str, delay: s
 
 
 def stream_windowed_daily_revenue(spark: SparkSession, source: str, target: str,
-                                  close_after_days: int = LATE_AFTER_DAYS, delay: str = ARRIVAL_DELAY,
+                                  close_after_days: int = LATE_AFTER_DAYS,
                                   width: int = BUCKET_WIDTH,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily line revenue where each order day's window closes ``close_after_days`` after it starts.
@@ -171,7 +170,7 @@ def stream_windowed_daily_revenue(spark: SparkSession, source: str, target: str,
     """
     paths = _paths(target)
     sink = RunVersions(spark, paths["totals"])
-    rows = _distinct_rows(read_feed_stream(spark, source, max_files_per_trigger), delay)
+    rows = _distinct_rows(read_feed_stream(spark, source, max_files_per_trigger))
     window_end = unix_micros_at_day(F.col("orderdate"), close_after_days)
     marked = rows.withColumn("accepted", F.unix_micros(F.col("loaded_at")) < window_end)
 
