@@ -16,6 +16,13 @@ from tokenizers import Tokenizer
 
 #: Words remembered per worker process; the memory is emptied when full.
 REMEMBERED_WORDS = 1_000_000
+#: New words that are tokenised as one text.
+JOINED_WORDS = 1000
+#: Closes the last token of every word in the tokenizer's vocabulary.
+WORD_END = "</w>"
+#: A comma or full stop after an ASCII letter or digit and before white space
+#: is a word of its own to the tokenizer.
+LAST_STOP = r"([A-Za-z0-9])([.,])[ \n]"
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -33,6 +40,9 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
 
     @classmethod
@@ -43,35 +53,44 @@ class WordEncoder:
             cls._latest = key, cls(definition)
         return cls._latest[1]
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words``.
+
+        Words of ASCII letters are tokenised many at a time, as one text; each
+        of them ends with the only token that closes a word.
+        """
+        plain, others = [], []
+        for word in words:
+            (plain if word.isascii() and word.isalpha() else others).append(word)
+        for start in range(0, len(plain), JOINED_WORDS):
+            part = plain[start:start + JOINED_WORDS]
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, np.uint32)
+            packed, ends = ids.tobytes(), (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            self.known.update((word, packed[a:b]) for word, a, b in zip(part, [0, *ends], ends))
+        for word, encoding in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[word] = np.array(encoding.ids, np.uint32).tobytes()
+
+    def _ids_of(self, words: pa.Array) -> list[bytes]:
         """Ids of each word, as packed 32-bit integers.
 
-        ASCII words are folded to lower case first, and a final comma or full
-        stop after letters is looked up on its own; the tokenizer does both.
+        ASCII words are folded to lower case first, as the tokenizer does.
         """
+        words = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words).to_pylist()
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        known = self.known
-        parts = []
-        for word in words:
-            word = word.lower() if word.isascii() else word
-            parts.append((word[:-1], word[-1]) if word[-1:] in (".", ",") and word[:-1].isascii()
-                         and word[:-1].isalpha() else (word, ""))
-        new = list({part for pair in parts for part in pair if part not in known})
-        for word, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            known[word] = np.array(encoding.ids, np.uint32).tobytes()
-        return [known[word] + known[stop] for word, stop in parts]
+        self._learn(list(set(words).difference(self.known)))
+        return list(map(self.known.__getitem__, words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` (strings) in one array, and how many each text has.
 
         A missing text has none.
         """
-        texts = pc.fill_null(texts, "")
+        texts = pc.replace_substring_regex(pc.fill_null(texts, ""), LAST_STOP, r"\1 \2 ")
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
-        packed = self._ids_of(coded.dictionary.to_pylist())
-        sizes = np.fromiter((len(p) // 4 for p in packed), np.int64, len(packed))
+        packed = self._ids_of(coded.dictionary)
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
         table = np.frombuffer(b"".join(packed), np.uint32)
         first = np.cumsum(sizes) - sizes
         codes = coded.indices.to_numpy(zero_copy_only=False)
