@@ -164,21 +164,23 @@ def removable_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT, min_word
     """
     lines = stored(line_signatures(docs, percent, min_words), "lines")
     sets = lines.groupBy("set_id").agg(F.min(F.struct("doc_id", "line", "n", "parity", "first_words")).alias("first"))
-    words = sets.select(
-        "first.doc_id", "first.line", "first.n", "first.parity", F.posexplode("first.first_words").alias("at", "word"))
+    sets = stored(sets.select("set_id", "first.*"), "line-sets")
+    words = sets.select("doc_id", "line", "n", "parity", F.posexplode("first_words").alias("at", "word"))
     earliest = _candidates(words.withColumn("searching", F.lit(True)), percent, all_matches=False).groupBy(
         "doc_id", "line").agg(F.min(F.struct("earlier_doc", "earlier_line")).alias("earlier"))
     earliest = stored(earliest.select("doc_id", "line", "earlier.*"), "possible-matches")
     checked = stored(_verified(earliest, docs, percent), "checked-lines")
-    failed = checked.where("not matches").select("doc_id", "line", F.lit(True).alias("searching"))
+    failed = stored(checked.where("not matches").select("doc_id", "line"), "lines-to-search")
     matched = checked.where("matches").select("doc_id", "line")
     if not failed.isEmpty():
-        again = words.join(failed, ["doc_id", "line"], "left").withColumn("searching", F.col("searching").isNotNull())
-        again = again.join(again.where("searching").select("word").distinct(), "word", "left_semi")
+        searched = stored(words.join(failed, ["doc_id", "line"], "left_semi").select("word").distinct(), "words-to-search")
+        again = words.join(searched, "word", "left_semi").join(
+            failed.withColumn("searching", F.lit(True)), ["doc_id", "line"], "left").withColumn(
+            "searching", F.col("searching").isNotNull())
         others = stored(_candidates(again, percent, all_matches=True).distinct(), "other-matches")
         others = _verified(others, docs, percent)
         matched = matched.unionAll(others.where("matches").select("doc_id", "line").distinct())
-    firsts = sets.select("set_id", F.col("first.doc_id").alias("first_doc"), F.col("first.line").alias("first_line"))
+    firsts = sets.select("set_id", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"))
     fate = firsts.join(matched.select(F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"),
                                       F.lit(True).alias("matched")), ["first_doc", "first_line"], "left")
     removed = lines.select("doc_id", "line", "set_id").join(fate, "set_id").where(
