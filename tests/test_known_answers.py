@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, rows_of
@@ -9,8 +11,10 @@ from tests.test_streaming import _land, landed
 from tillroll.functions.bands import guarded_margin
 from tillroll.functions.money import micros_to_cents
 from tillroll.functions.text import clean_code
+from tillroll.operators.measures import rounded_micros, total_micros
 from tillroll.operators.stats import least_squares, pearson
 from tillroll.plans import loading
+from tillroll.sources.schemas import LINE_COLUMNS
 from tillroll.sources.tables import Star
 from tillroll.streaming import jobs as streams
 
@@ -20,6 +24,51 @@ def test_large_totals_round_exactly(spark):
     assert [r[0] for r in df.select(micros_to_cents("m")).collect()] == [2_000_000_000_001, -2, -1, None]
 
 
+def test_totals_beyond_a_long_stay_exact(spark):
+    df = spark.createDataFrame([(1, 9_000_000_000_000_014_999), (1, 9_000_000_000_000_000_001), (1, None),
+                                (2, -15_000), (2, None), (3, None)], "k int, m long")
+    parts = df.groupBy("k", F.spark_partition_id().alias("part")).agg(total_micros("m"))
+    totals = parts.groupBy("k").agg(F.sum("m").alias("m"))
+    assert {r.k: r.m for r in totals.collect()} == {1: 18_000_000_000_000_015_000, 2: -15_000, 3: None}
+    assert {r[0]: r[1] for r in totals.select("k", rounded_micros("m")).collect()} == {
+        1: 18_000_000_000_000.02, 2: -0.02, 3: None}
+
+
+def test_a_stopped_overwrite_is_finished_later(spark, small, tmp_path, monkeypatch):
+    table = str(tmp_path / "keyed")
+    expected = rows_of(loading.merge_into_table(spark, small, table, width=512))
+
+    def stop(rows, path):
+        for bucket in (tmp_path / "keyed").glob("key_bucket=*"):
+            for file in bucket.iterdir():
+                file.unlink()
+        raise RuntimeError("stopped after removing old files")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(loading, "_replace_buckets", stop)
+        try:
+            loading.upsert_keyed_table(spark, small.order_lines, table)
+        except RuntimeError:
+            pass
+    assert loading.open_keyed_table(spark, table) == 512
+    assert_same_rows(rows_of(spark.read.parquet(table).select(*LINE_COLUMNS)), expected)
+
+
+def test_an_upsert_reads_touched_buckets_only(spark, small, tmp_path):
+    table = str(tmp_path / "keyed")
+    loading.merge_into_table(spark, small, table, width=512)
+    few = small.order_lines.orderBy("orderkey").limit(3)
+    touched = loading.touched_buckets(spark, few, table, 512)
+    files = touched.select(F.input_file_name()).distinct().count()
+    assert 0 < files <= 3 < spark.read.parquet(table).select("key_bucket").distinct().count()
+    assert re.search(r"PartitionFilters: \[[^\]]*key_bucket", touched._jdf.queryExecution().executedPlan().toString())
+
+
+def test_validation_reads_the_feed_once(small):
+    plan = loading.rejected_order_lines(small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("loaded_at") and plan.count("order_lines.parquet") == 1
+
+
 def test_constant_columns_have_no_correlation(spark):
     df = spark.createDataFrame([(5.0, 1.0), (5.0, 2.0)], "x double, y double")
     assert pearson(df, "x", "y").first().correlation is None

@@ -33,7 +33,7 @@ def micros(amount) -> Column:
 
 
 def shift_round(value, divisor: int) -> Column:
-    """``value / divisor`` rounded half away from zero, for a long ``value``."""
+    """``value / divisor`` rounded half away from zero, for a long or whole decimal ``value``."""
     v = _col(value)
     half = divisor // 2
     magnitude = F.call_function("div", F.abs(v) + half, F.lit(divisor))
@@ -52,7 +52,7 @@ def cents_to_amount(cents) -> Column:
 
 def micros_to_amount(value) -> Column:
     """Micros as a double amount (the double nearest to the exact value)."""
-    return (_col(value) / float(MICROS_PER_UNIT)).cast("double")
+    return (_col(value).cast("decimal(38,0)") / F.lit(MICROS_PER_UNIT)).cast("double")
 
 
 def line_revenue_cents(netprice="netprice", quantity="quantity") -> Column:
@@ -75,15 +75,6 @@ def line_profit_cents(netprice="netprice", unitcost="unitcost", quantity="quanti
     return micros_to_cents(micros(netprice) * q - micros(unitcost) * q)
 
 
-def with_line_cents(df, prefix: str = ""):
-    """Add ``revenue_c``, ``cost_c`` and ``profit_c`` (long cents) per line."""
-    return df.withColumns({
-        f"{prefix}revenue_c": line_revenue_cents(),
-        f"{prefix}cost_c": line_cost_cents(),
-        f"{prefix}profit_c": line_profit_cents(),
-    })
-
-
 def unit_margin_micros(netprice="netprice", unitcost="unitcost") -> Column:
     """``netprice - unitcost`` of one unit, exact, in micros."""
     return micros(netprice) - micros(unitcost)

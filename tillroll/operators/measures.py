@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.bands import line_ratio
-from tillroll.functions.money import (cents_to_amount, line_cost_cents, line_profit_cents,
-                                      line_revenue_cents, micros, micros_to_amount,
+from tillroll.functions.money import (MICROS_PER_UNIT, cents_to_amount, line_cost_cents,
+                                      line_profit_cents, line_revenue_cents, micros, micros_to_amount,
                                       micros_to_cents, unit_margin_micros)
 
 
@@ -53,14 +53,22 @@ def merge_parts(names=LINE_PARTS) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
-UNIT_PARTS = ("n", "price_m", "margin_m", "units")
+def total_micros(name: str) -> Column:
+    """Sum of a per-line micros column, as a decimal that no number of lines overflows.
+
+    Whole units and the rest are summed apart, both in longs.  Add such
+    totals up with a plain ``sum``.
+    """
+    units = F.call_function("div", F.col(name), F.lit(MICROS_PER_UNIT))
+    whole = F.sum(units).cast("decimal(31,0)") * F.lit(MICROS_PER_UNIT).cast("decimal(7,0)")
+    return (whole + F.sum(F.col(name) % MICROS_PER_UNIT)).cast("decimal(38,0)").alias(name)
 
 
 def unit_parts() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("n"),
-        F.sum("price_m").alias("price_m"),
-        F.sum("margin_m").alias("margin_m"),
+        total_micros("price_m"),
+        total_micros("margin_m"),
         F.sum("quantity").alias("units"),
     ]
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import cents_to_amount
-from tillroll.operators.measures import rounded_micros, with_line_measures, with_unit_measures
+from tillroll.operators.measures import rounded_micros, total_micros, with_line_measures, with_unit_measures
 from tillroll.plans.stores import ONLINE, open_store_areas
 from tillroll.sources.tables import Star
 
@@ -41,7 +41,7 @@ def approx_geoarea_reach(star: Star, online: str = ONLINE, lg_k: int = LG_K) ->
     stores = star.stores.select("storekey", "geoareakey")
     measures = (with_unit_measures(star.lines()).join(stores, "storekey").groupBy("geoareakey")
                 .agg(estimated_distinct("customerkey", lg_k).alias("estimated_buyers"),
-                     F.sum("margin_m").alias("margin_m")))
+                     total_micros("margin_m")))
     areas = open_store_areas(star, online).drop("stores")
     return (areas.join(measures, "geoareakey", "left")
             .select("geoareakey", "countryname", "state", "estimated_buyers",

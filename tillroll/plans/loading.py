@@ -10,6 +10,8 @@ overwrite.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +20,7 @@ from tillroll.functions.bands import cohort_bucket
 from tillroll.functions.money import cents_to_amount, converted_value
 from tillroll.operators.measures import with_line_measures
 from tillroll.operators.versions import latest_per_key
-from tillroll.session import checkpoint_dir
+from tillroll.session import remove_folder
 from tillroll.sources.schemas import KEYS, LINE_COLUMNS, LINE_KEY
 from tillroll.sources.tables import Star
 
@@ -30,21 +32,20 @@ REASONS = ("missing_value", "bad_quantity", "early_delivery", "unknown_customer"
 
 OUTCOME_CLEAN = "clean"
 OUTCOME_REJECTED = "rejected"
-BUCKET_WIDTH = 4096
+#: Order keys per bucket of a keyed table: some ten million lines, about 256 MB.
+BUCKET_WIDTH = 1 << 23
 DIMENSIONS = ("shoppers", "products", "stores", "calendar_days", "fx_rates")
 
 
 def _flag_unknown(lines: DataFrame, column: str, known: DataFrame, key: str, flag: str) -> DataFrame:
     """Mark lines whose ``column`` has no match in ``known.key``.
 
-    Only the distinct values of the lines are matched against the
-    referenced table; the (normally tiny) set of unknown values is then
-    joined back, which Spark broadcasts when its measured size allows.
+    The lines are read once and meet the distinct keys of the referenced
+    table, which Spark broadcasts when its measured size allows.
     """
-    values = lines.select(column).where(F.col(column).isNotNull()).distinct()
-    unknown = (values.join(known.select(F.col(key).alias(column)), column, "left_anti")
-               .withColumn(flag, F.lit(True)))
-    return lines.join(unknown, column, "left")
+    keys = known.select(F.col(key).alias(column)).distinct().withColumn("_known", F.lit(True))
+    return (lines.join(keys, column, "left")
+            .withColumn(flag, F.col(column).isNotNull() & F.col("_known").isNull()).drop("_known"))
 
 
 def with_reason(star: Star, lines: DataFrame | None = None) -> DataFrame:
@@ -128,36 +129,73 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _last_write(spark: SparkSession, table: str):
+    """Number, bucket width and staging folder of the last write to a keyed table, or None."""
+    log = read_if_present(spark, f"{table}/_writes")
+    return None if log is None else log.orderBy(F.desc("number")).first()
+
+
+def _log_write(spark: SparkSession, table: str, width: int, staged: str | None) -> None:
+    last = _last_write(spark, table)
+    (spark.createDataFrame([(last.number + 1 if last else 0, width, staged)], "number long, width long, staged string")
+     .coalesce(1).write.mode("append").parquet(f"{table}/_writes"))
+
+
+def _replace_buckets(rows: DataFrame, table: str) -> None:
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("key_bucket").parquet(table))
+
+
+def open_keyed_table(spark: SparkSession, table: str, width: int = BUCKET_WIDTH) -> int:
+    """Make the keyed table at ``table`` whole and return its bucket width.
+
+    A stop in the middle of an overwrite can leave buckets without files;
+    their rows are still staged then and are written again.  ``width`` counts
+    only for a table that nothing has been written to.
+    """
+    last = _last_write(spark, table)
+    if last is None:
+        return width
+    staged = read_if_present(spark, f"{table}/{last.staged}") if last.staged else None
+    if staged is not None:
+        _replace_buckets(staged, table)
+        _log_write(spark, table, last.width, None)
+    return last.width
+
+
+def touched_buckets(spark: SparkSession, updates: DataFrame, table: str, width: int) -> DataFrame | None:
+    """Stored rows of the buckets that ``updates`` fall in, or None without a table.
+
+    The bucket numbers (one for millions of lines) go into the filter, so
+    that the other buckets' files are not read.
+    """
+    stored = read_if_present(spark, table)
+    if stored is None:
+        return None
+    buckets = [r[0] for r in updates.select(key_bucket(width)).distinct().collect()]
+    inside = F.col("key_bucket").isin([b for b in buckets if b is not None])
+    return stored.where(inside | F.col("key_bucket").isNull() if None in buckets else inside)
+
+
 def upsert_keyed_table(spark: SparkSession, updates: DataFrame, table: str,
-                       width: int = BUCKET_WIDTH, decorate=None) -> DataFrame:
+                       width: int = BUCKET_WIDTH, decorate=None) -> None:
     """Merge ``updates`` into the keyed table at ``table``, rewriting touched buckets only.
 
-    Only the stored buckets that ``updates`` touch are read (a semi join on
-    the partition column prunes the rest).  ``decorate`` may add columns
-    computed from the merged rows.  The merged rows are clustered by bucket
-    (one file per bucket and write) and checkpointed to the shared
-    checkpoint folder before the overwrite, so the write never reads the
-    files it replaces.  Returns the merged rows of the touched buckets.
+    ``decorate`` may add columns computed from the merged rows.  The merged
+    rows are first written to a staging folder inside the table, one file
+    per bucket, and removed from there once they have replaced the buckets:
+    the write never reads files it replaces, and
+    :func:`open_keyed_table` can finish it after a stop.
     """
-    checkpoint_dir(spark)
-    updates = updates.select(*LINE_COLUMNS).withColumn("key_bucket", key_bucket(width))
-    stored = read_if_present(spark, table)
-    existing = None
-    if stored is not None:
-        touched = updates.select("key_bucket").distinct()
-        existing = stored.join(touched, "key_bucket", "left_semi")
-    merged = merge_versions(existing, updates)
+    width = open_keyed_table(spark, table, width)
+    merged = merge_versions(touched_buckets(spark, updates, table, width), updates)
     if decorate is not None:
         merged = decorate(merged)
-    # Gather each bucket into one task before writing: otherwise every task
-    # writes a file into every bucket it holds, and the file count grows
-    # with tasks times buckets.  After the merge a key occurs once, so a
-    # bucket holds at most ``width`` orders' lines.
-    merged = (merged.withColumn("key_bucket", key_bucket(width))
-              .repartition("key_bucket").checkpoint(eager=True))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("key_bucket").parquet(table))
-    return merged
+    staged = f"_staged/{uuid.uuid4().hex}"
+    merged.withColumn("key_bucket", key_bucket(width)).repartition("key_bucket").write.parquet(f"{table}/{staged}")
+    _log_write(spark, table, width, staged)
+    _replace_buckets(spark.read.parquet(f"{table}/{staged}"), table)
+    remove_folder(spark, f"{table}/{staged}")
 
 
 def merge_order_line_versions(star: Star) -> DataFrame:
@@ -229,12 +267,6 @@ def enrich_order_lines(star: Star, target: str) -> str:
     return target
 
 
-def read_partitioned(spark: SparkSession, path: str, columns) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
-
-
-
-
 # --- incremental loading -------------------------------------------------
 
 def arrival_days(order_lines: DataFrame) -> list:

@@ -185,15 +185,14 @@ def integrity_report(star: Star) -> DataFrame:
     pk = check_primary_keys(star).select(
         F.lit("primary_key").alias("check_name"), F.col("table_name").alias("subject"),
         (F.col("null_keys") + F.col("extra_rows")).alias("violations"))
+    # An order date without a calendar day is both a foreign key breach and a calendar gap.
+    checks = F.when(F.col("column_name") == "orderdate", F.array(F.lit("foreign_key"), F.lit("calendar"))).otherwise(
+        F.array(F.lit("foreign_key")))
     fk = check_foreign_keys(star).select(
-        F.lit("foreign_key").alias("check_name"),
+        F.explode(checks).alias("check_name"),
         F.concat(F.lit("order_lines."), F.col("column_name")).alias("subject"),
         F.col("orphans").alias("violations"))
     fx = exchange_rate_check(star).agg(F.count(F.lit(1)).alias("violations")).select(
         F.lit("exchange_rate").alias("check_name"), F.lit("order_lines.exchangerate").alias("subject"),
         "violations")
-    cal = (calendar_coverage(star).where(F.col("role") == "order")
-           .agg(F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("violations"))
-           .select(F.lit("calendar").alias("check_name"), F.lit("order_lines.orderdate").alias("subject"),
-                   "violations"))
-    return _union([pk, fk, fx, cal])
+    return _union([pk, fk, fx])

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.bands import cohort_bucket
 from tillroll.operators.measures import (LINE_PARTS, line_parts, merge_parts, profit_columns,
-                                         rounded_micros, with_line_measures, with_unit_measures)
+                                         rounded_micros, total_micros, with_line_measures, with_unit_measures)
 from tillroll.operators.topk import top_per_group
 from tillroll.plans import customers, revenue, stores, windows
 from tillroll.plans.loading import read_if_present
@@ -200,7 +200,7 @@ def store_scorecard(star: Star, online: str = stores.ONLINE) -> DataFrame:
                             "squaremeters", "closedate")
     base = _once(with_unit_measures(star.lines()).join(st.select("storekey", "geoareakey"), "storekey")
                  .groupBy("geoareakey", "storekey", "customerkey")
-                 .agg(F.sum("price_m").alias("price_m"), F.sum("margin_m").alias("margin_m"),
+                 .agg(total_micros("price_m"), total_micros("margin_m"),
                       F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("n")))
     per_store = base.groupBy("storekey").agg(
         F.sum("price_m").alias("price_m"), F.sum("margin_m").alias("margin_m"),
@@ -245,7 +245,7 @@ def cohort_report(star: Star, state: str = customers.DEFAULT_STATE) -> DataFrame
     # and top-product parts skip them, as a product join would.
     per_shopper = (with_unit_measures(star.lines()).join(prods.withColumn("known", F.lit(True)), "productkey", "left")
                    .groupBy("customerkey", "known", "categoryname", "productname")
-                   .agg(F.sum("price_m").alias("price_m"), F.sum("margin_m").alias("margin_m"),
+                   .agg(total_micros("price_m"), total_micros("margin_m"),
                         F.sum("quantity").alias("units")))
     shoppers = star.shoppers.select("customerkey", "statefull", cohort_bucket("startdt").alias("cohort_bucket"))
     rows = _once(per_shopper.join(shoppers, "customerkey"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.bands import cohort_bucket, guarded_margin
 from tillroll.functions.money import micros_to_cents
-from tillroll.operators.measures import rounded_micros, unit_parts, with_unit_measures
+from tillroll.operators.measures import rounded_micros, total_micros, unit_parts, with_unit_measures
 from tillroll.operators.stats import least_squares, pearson
 from tillroll.sources.tables import Star
 
@@ -108,7 +108,7 @@ def geoarea_reach(star: Star, online: str = ONLINE) -> DataFrame:
     """Distinct buyers and unit profit per area that has an open physical store."""
     measures = (area_sales(star).groupBy("geoareakey")
                 .agg(F.count_distinct("customerkey").alias("total_customers"),
-                     F.sum("margin_m").alias("margin_m")))
+                     total_micros("margin_m")))
     areas = open_store_areas(star, online).drop("stores")
     return (areas.join(measures, "geoareakey", "left")
             .select("geoareakey", "countryname", "state", "total_customers",
@@ -153,7 +153,7 @@ def store_cohort_mix(star: Star, online: str = ONLINE) -> DataFrame:
     """
     per_shopper = (with_unit_measures(star.lines())
                    .groupBy("storekey", "customerkey")
-                   .agg(F.count(F.lit(1)).alias("n"), F.sum("price_m").alias("price_m")))
+                   .agg(F.count(F.lit(1)).alias("n"), total_micros("price_m")))
     cohorts = star.shoppers.select("customerkey", cohort_bucket("startdt").alias("cohort_bucket"))
     per_cohort = (per_shopper.join(cohorts, "customerkey", "left")
                   .groupBy("storekey", "cohort_bucket")

@@ -66,3 +66,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new folder path under the checkpoint folder for intermediate tables."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{os.getpid()}-{os.urandom(4).hex()}")
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder through the Hadoop file system that holds it (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.versions import latest_per_key
-from tillroll.plans.loading import BUCKET_WIDTH, key_bucket, read_if_present
+from tillroll.plans.loading import BUCKET_WIDTH, touched_buckets
 from tillroll.sources.schemas import LINE_COLUMNS, LINE_KEY
 
 
@@ -20,12 +20,10 @@ def superseded(spark: SparkSession, batch: DataFrame, keyed_table: str,
     neither.  Only the touched key buckets of the stored table are read.
     """
     new = latest_per_key(batch.select(*LINE_COLUMNS), LINE_KEY, "loaded_at")
-    stored = read_if_present(spark, keyed_table)
+    stored = touched_buckets(spark, batch, keyed_table, width)
     if stored is None:
         return new, None
-    touched = new.select(key_bucket(width).alias("key_bucket")).distinct()
-    old = (stored.join(touched, "key_bucket", "left_semi")
-           .join(new.select(*LINE_KEY), list(LINE_KEY), "left_semi")
+    old = (stored.join(new.select(*LINE_KEY), list(LINE_KEY), "left_semi")
            .select(*[F.col(c).alias(f"old_{c}") for c in LINE_COLUMNS]))
     cond = [new[k] == old[f"old_{k}"] for k in LINE_KEY]
     paired = new.join(old, cond, "left")

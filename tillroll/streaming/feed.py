@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans.loading import read_if_present
+from tillroll.session import remove_folder
 from tillroll.sources.schemas import ORDER_LINES
 
 
@@ -103,12 +104,5 @@ class RunVersions:
             return False
         self.written.append(batch_id)
         while len(self.written) > self.keep:
-            _remove_folder(self.spark, f"{self.sink}/v={self.written.pop(0)}")
+            remove_folder(self.spark, f"{self.sink}/v={self.written.pop(0)}")
         return True
-
-
-def _remove_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder through the Hadoop file system that holds it (local, HDFS or object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)

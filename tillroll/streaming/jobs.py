@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.bands import margin_band
 from tillroll.functions.money import cents_to_amount, line_profit_cents, line_revenue_cents
-from tillroll.plans.loading import BUCKET_WIDTH, upsert_keyed_table
+from tillroll.plans.loading import BUCKET_WIDTH, open_keyed_table, upsert_keyed_table
 from tillroll.sources.schemas import LINE_COLUMNS
 from tillroll.streaming.changes import signed, superseded
 from tillroll.streaming.feed import RunVersions, drain, latest_version, read_feed_stream, unix_micros_at_day
@@ -59,7 +59,8 @@ def _retracting_stream(spark: SparkSession, source: str, target: str, contributi
     sink = RunVersions(spark, paths["totals"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        incoming, outgoing = superseded(spark, batch, paths["lines"], width)
+        stored_width = open_keyed_table(spark, paths["lines"], width)
+        incoming, outgoing = superseded(spark, batch, paths["lines"], stored_width)
         delta = signed(incoming, outgoing, contribution)
         # Totals first, keyed by batch id; the idempotent line upsert second.
         sink.commit(batch_id, lambda previous: merge(previous, delta))
