@@ -4,7 +4,7 @@ Two lines match when the Jaccard similarity of their word sets is high
 enough.  All matches are found without comparing all lines: the words of a
 line are ordered from rare to frequent, and matching lines must share one of
 their first few words.  Lines that share such a word are compared by length,
-by the word's positions and by a 64-bit parity of their words, none of which
+by the word's positions and by a 128-bit parity of their words, none of which
 can lose a match; what is left is verified on the texts themselves.
 """
 
@@ -25,7 +25,7 @@ SIMILARITY_PERCENT = 80
 #: Lines of fewer different words are left alone; they say too little.
 MIN_WORDS = 5
 
-LINES = "doc_id {id_type}, line int, set_id long, n int, parity long, first_words array<int>"
+LINES = "doc_id {id_type}, line int, set_id long, n int, even long, odd long, first_words array<int>"
 CANDIDATES = "doc_id {id_type}, line int, earlier_doc {id_type}, earlier_line int"
 
 
@@ -50,9 +50,10 @@ def _signatures(doc_ids: pa.Array, texts: list[bytes | None], counts: np.ndarray
     enough = size >= min_words
     if len(first):
         set_id = np.add.reduceat(mix(word + np.uint64(1)), first)[enough]
-        parity = np.bitwise_xor.reduceat(np.uint64(1) << (word & np.uint64(63)), first)[enough]
+        bit, half = np.uint64(1) << (word & np.uint64(63)), word >> np.uint64(6) & np.uint64(1)
+        even, odd = (np.bitwise_xor.reduceat(bit * (half == i), first)[enough] for i in (0, 1))
     else:
-        set_id = parity = np.empty(0, np.uint64)
+        set_id = even = odd = np.empty(0, np.uint64)
     first, size = first[enough], size[enough]
     prefix = size + 1 + -percent * size // 100  # size - ceil(size * percent / 100) + 1
     ends = np.cumsum(prefix)
@@ -61,10 +62,11 @@ def _signatures(doc_ids: pa.Array, texts: list[bytes | None], counts: np.ndarray
     doc = np.searchsorted(first_line, line[first], "right") - 1
     return pa.RecordBatch.from_arrays([
         doc_ids.take(pa.array(doc)), pa.array((line[first] - first_line[doc]).astype(np.int32)),
-        pa.array(set_id.view(np.int64)), pa.array(size.astype(np.int32)), pa.array(parity.view(np.int64)),
+        pa.array(set_id.view(np.int64)), pa.array(size.astype(np.int32)), pa.array(even.view(np.int64)),
+        pa.array(odd.view(np.int64)),
         pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)),
                                  pa.array((word[taken] >> np.uint64(32)).astype(np.uint32).view(np.int32)))],
-        names=["doc_id", "line", "set_id", "n", "parity", "first_words"])
+        names=["doc_id", "line", "set_id", "n", "even", "odd", "first_words"])
 
 
 def line_signatures(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
@@ -89,7 +91,7 @@ def _earlier_matches(table: pa.Table, percent: int, all_matches: bool) -> tuple[
     are wanted it drops out at its first one.
     """
     word, n, at = (table[c].to_numpy() for c in ("word", "n", "at"))
-    parity = table["parity"].to_numpy().view(np.uint64)
+    even, odd = (table[c].to_numpy().view(np.uint64) for c in ("even", "odd"))
     first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
     group = np.repeat(first, np.diff(first, append=len(word)))
     later = np.flatnonzero(table["searching"].to_numpy(zero_copy_only=False))
@@ -103,7 +105,8 @@ def _earlier_matches(table: pa.Table, percent: int, all_matches: bool) -> tuple[
         differing = total * (100 - percent) // (100 + percent)
         match = ((np.minimum(n[later], n[earlier]) * 100 >= np.maximum(n[later], n[earlier]) * percent)
                  & (at[later] + at[earlier] <= differing)
-                 & (np.bitwise_count(parity[later] ^ parity[earlier]) <= differing))
+                 & (np.bitwise_count(even[later] ^ even[earlier]).astype(np.int64)
+                    + np.bitwise_count(odd[later] ^ odd[earlier]) <= differing))
         found_later.append(later[match])
         found_earlier.append(earlier[match])
         if not all_matches:
@@ -163,9 +166,9 @@ def removable_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT, min_word
     match; the few for which that one fails meet all their others.
     """
     lines = stored(line_signatures(docs, percent, min_words), "lines")
-    sets = lines.groupBy("set_id").agg(F.min(F.struct("doc_id", "line", "n", "parity", "first_words")).alias("first"))
+    sets = lines.groupBy("set_id").agg(F.min(F.struct("doc_id", "line", "n", "even", "odd", "first_words")).alias("first"))
     sets = stored(sets.select("set_id", "first.*"), "line-sets")
-    words = sets.select("doc_id", "line", "n", "parity", F.posexplode("first_words").alias("at", "word"))
+    words = sets.select("doc_id", "line", "n", "even", "odd", F.posexplode("first_words").alias("at", "word"))
     earliest = _candidates(words.withColumn("searching", F.lit(True)), percent, all_matches=False).groupBy(
         "doc_id", "line").agg(F.min(F.struct("earlier_doc", "earlier_line")).alias("earlier"))
     earliest = stored(earliest.select("doc_id", "line", "earlier.*"), "possible-matches")
