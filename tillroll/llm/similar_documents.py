@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import text_slices
 from tillroll.llm.components import components
 from tillroll.llm.tables import stored
-from tillroll.llm.word_hashes import BUCKET_BITS, PLAIN_BYTES, bucket_counts, hash_words, mix
+from tillroll.llm.word_hashes import PLAIN_BYTES, bucket_counts, by_rarity, hash_words, mix
 
 WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -62,7 +62,7 @@ def _sets(texts: list[bytes | None], words: int, rank: np.ndarray | None = None
           ) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles per text, by hash or by (``rank`` of their bucket, hash)."""
     doc, run = shingles(texts, words)
-    order = np.lexsort((run, doc) if rank is None else (run, rank[run >> np.uint64(64 - BUCKET_BITS)], doc))
+    order = np.lexsort((run, doc if rank is None else by_rarity(doc, run, rank)))
     doc, run = doc[order], run[order]
     new = np.ones(len(doc), bool)
     new[1:] = (doc[1:] != doc[:-1]) | (run[1:] != run[:-1])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import WORD_BYTES, text_slices, whole_groups
 from tillroll.llm.tables import stored
-from tillroll.llm.word_hashes import BUCKET_BITS, bucket_counts, hash_words, mix
+from tillroll.llm.word_hashes import bucket_counts, by_rarity, hash_words, mix
 
 SIMILARITY_PERCENT = 80
 #: Lines of fewer different words are left alone; they say too little.
@@ -40,7 +40,7 @@ def _line_words(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.n
 def _signatures(doc_ids: pa.Array, texts: list[bytes | None], counts: np.ndarray, percent: int,
                 min_words: int) -> pa.RecordBatch:
     lines, line, word = _line_words(texts)
-    order = np.lexsort((word, counts[word >> np.uint64(64 - BUCKET_BITS)], line))
+    order = np.lexsort((word, by_rarity(line, word, counts)))
     line, word = line[order], word[order]
     new = np.ones(len(line), bool)
     new[1:] = (line[1:] != line[:-1]) | (word[1:] != word[:-1])
@@ -94,7 +94,9 @@ def _earlier_matches(table: pa.Table, percent: int, all_matches: bool) -> tuple[
     even, odd = (table[c].to_numpy().view(np.uint64) for c in ("even", "odd"))
     first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
     group = np.repeat(first, np.diff(first, append=len(word)))
-    later = np.flatnonzero(table["searching"].to_numpy(zero_copy_only=False))
+    later = np.arange(len(word))
+    if "searching" in table.column_names:
+        later = later[table["searching"].to_numpy(zero_copy_only=False)]
     found_later, found_earlier, k = [], [], 0
     while True:
         later = later[later > group[later] + k]
@@ -117,7 +119,10 @@ def _earlier_matches(table: pa.Table, percent: int, all_matches: bool) -> tuple[
 
 
 def _candidates(words: DataFrame, percent: int, all_matches: bool) -> DataFrame:
-    """Lines that may match an earlier one, by the words they share."""
+    """Lines that may match an earlier one, by the words they share.
+
+    A column ``searching`` in ``words`` limits the later lines.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "word"):
             later, earlier = (pa.array(i) for i in _earlier_matches(table, percent, all_matches))
@@ -169,7 +174,7 @@ def removable_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT, min_word
     sets = lines.groupBy("set_id").agg(F.min(F.struct("doc_id", "line", "n", "even", "odd", "first_words")).alias("first"))
     sets = stored(sets.select("set_id", "first.*"), "line-sets")
     words = sets.select("doc_id", "line", "n", "even", "odd", F.posexplode("first_words").alias("at", "word"))
-    earliest = _candidates(words.withColumn("searching", F.lit(True)), percent, all_matches=False).groupBy(
+    earliest = _candidates(words, percent, all_matches=False).groupBy(
         "doc_id", "line").agg(F.min(F.struct("earlier_doc", "earlier_line")).alias("earlier"))
     earliest = stored(earliest.select("doc_id", "line", "earlier.*"), "possible-matches")
     checked = stored(_verified(earliest, docs, percent), "checked-lines")

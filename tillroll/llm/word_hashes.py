@@ -105,3 +105,8 @@ def bucket_counts(docs: DataFrame, hashes: Callable[[list], np.ndarray]) -> np.n
     for row in parts.repartition("chunk").mapInArrow(add, schema).collect():
         result[row.chunk] = np.frombuffer(row.counts, np.uint32)
     return result.reshape(-1)
+
+
+def by_rarity(group: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """One sort key per hash: its group's number, then how often its bucket occurs."""
+    return group.astype(np.uint64) << np.uint64(32) | counts[hashes >> np.uint64(64 - BUCKET_BITS)]
