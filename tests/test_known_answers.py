@@ -13,7 +13,7 @@ from tillroll.functions.money import micros_to_cents
 from tillroll.functions.text import clean_code
 from tillroll.operators.measures import rounded_micros, total_micros
 from tillroll.operators.stats import least_squares, pearson
-from tillroll.plans import loading
+from tillroll.plans import loading, quality
 from tillroll.sources.schemas import LINE_COLUMNS
 from tillroll.sources.tables import Star
 from tillroll.streaming import jobs as streams
@@ -69,6 +69,13 @@ def test_validation_reads_the_feed_once(small):
     assert plan.count("loaded_at") and plan.count("order_lines.parquet") == 1
 
 
+def test_integrity_report_counts_calendar_gaps_as_the_coverage_does(odd):
+    found = {(r.check_name, r.subject): r.violations for r in quality.integrity_report(odd).collect()}
+    gaps = quality.calendar_coverage(odd).where("role = 'order'").agg(F.coalesce(F.sum("lines"), F.lit(0))).first()[0]
+    assert found["calendar", "order_lines.orderdate"] == found["foreign_key", "order_lines.orderdate"] == gaps
+    assert found["exchange_rate", "order_lines.exchangerate"] == quality.exchange_rate_check(odd).count()
+
+
 def test_constant_columns_have_no_correlation(spark):
     df = spark.createDataFrame([(5.0, 1.0), (5.0, 2.0)], "x double, y double")
     assert pearson(df, "x", "y").first().correlation is None
