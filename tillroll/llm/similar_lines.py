@@ -5,7 +5,8 @@ enough.  All matches are found without comparing all lines: the words of a
 line are ordered from rare to frequent, and matching lines must share one of
 their first few words.  Lines that share such a word are compared by length,
 by the word's positions and by a 128-bit parity of their words, none of which
-can lose a match; what is left is verified on the texts themselves.
+can lose a match; what is left is verified on the texts themselves.  Lines of
+any length take part; only those without a word, such as empty ones, stay.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ from tillroll.llm.tables import stored
 from tillroll.llm.word_hashes import bucket_counts, by_rarity, hash_words, mix
 
 SIMILARITY_PERCENT = 80
-#: Lines of fewer different words are left alone; they say too little.
-MIN_WORDS = 5
 
 LINES = "doc_id {id_type}, line int, set_id long, n int, even long, odd long, first_words array<int>"
 CANDIDATES = "doc_id {id_type}, line int, earlier_doc {id_type}, earlier_line int"
@@ -37,8 +36,7 @@ def _line_words(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.n
     return lines, np.searchsorted(lines, starts, "right") - 1, hashes
 
 
-def _signatures(doc_ids: pa.Array, texts: list[bytes | None], counts: np.ndarray, percent: int,
-                min_words: int) -> pa.RecordBatch:
+def _signatures(doc_ids: pa.Array, texts: list[bytes | None], counts: np.ndarray, percent: int) -> pa.RecordBatch:
     lines, line, word = _line_words(texts)
     order = np.lexsort((word, by_rarity(line, word, counts)))
     line, word = line[order], word[order]
@@ -47,15 +45,14 @@ def _signatures(doc_ids: pa.Array, texts: list[bytes | None], counts: np.ndarray
     line, word = line[new], word[new]
     first = np.flatnonzero(np.diff(line, prepend=-1))
     size = np.diff(first, append=len(line))
-    enough = size >= min_words
     if len(first):
-        set_id = np.add.reduceat(mix(word + np.uint64(1)), first)[enough]
+        set_id = np.add.reduceat(mix(word + np.uint64(1)), first)
         bit, half = np.uint64(1) << (word & np.uint64(63)), word >> np.uint64(6) & np.uint64(1)
-        even, odd = (np.bitwise_xor.reduceat(bit * (half == i), first)[enough] for i in (0, 1))
+        even, odd = (np.bitwise_xor.reduceat(bit * (half == i), first) for i in (0, 1))
     else:
         set_id = even = odd = np.empty(0, np.uint64)
-    first, size = first[enough], size[enough]
     prefix = size + 1 + -percent * size // 100  # size - ceil(size * percent / 100) + 1
+    prefix[size * 100 < (size + 1) * percent] = 0  # so small a set matches equal sets only
     ends = np.cumsum(prefix)
     taken = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first - ends + prefix, prefix)
     first_line = np.cumsum([0] + [(text or b"").count(b"\n") + 1 for text in texts])
@@ -69,15 +66,15 @@ def _signatures(doc_ids: pa.Array, texts: list[bytes | None], counts: np.ndarray
         names=["doc_id", "line", "set_id", "n", "even", "odd", "first_words"])
 
 
-def line_signatures(docs: DataFrame, percent: int, min_words: int) -> DataFrame:
-    """One row per line with its word set's id, size, parity and rarest words."""
+def line_signatures(docs: DataFrame, percent: int) -> DataFrame:
+    """One row per line of words with its word set's id, size, parity and rarest words."""
     counts = docs.sparkSession.sparkContext.broadcast(bucket_counts(docs, lambda texts: _line_words(texts)[2]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in text_slices(batch.column(1)):
                 part = batch.slice(start, end - start)
-                yield _signatures(part.column(0), part.column(1).to_pylist(), counts.value, percent, min_words)
+                yield _signatures(part.column(0), part.column(1).to_pylist(), counts.value, percent)
 
     rows = docs.select("doc_id", F.col("text").cast("string").cast("binary").alias("text"))
     return rows.mapInArrow(run, LINES.format(id_type=rows.schema["doc_id"].dataType.simpleString()))
@@ -162,7 +159,7 @@ def _verified(candidates: DataFrame, docs: DataFrame, percent: int) -> DataFrame
     return rows.mapInArrow(verify, f"doc_id {id_type}, line int, matches boolean")
 
 
-def removable_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
+def removable_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``doc_id, lines``: numbers of the lines that match an earlier line.
 
     Earlier means a smaller ``doc_id``, or the same document further up.
@@ -170,7 +167,7 @@ def removable_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT, min_word
     word sets are compared once.  Each line first meets its earliest possible
     match; the few for which that one fails meet all their others.
     """
-    lines = stored(line_signatures(docs, percent, min_words), "lines")
+    lines = stored(line_signatures(docs, percent), "lines")
     sets = lines.groupBy("set_id").agg(F.min(F.struct("doc_id", "line", "n", "even", "odd", "first_words")).alias("first"))
     sets = stored(sets.select("set_id", "first.*"), "line-sets")
     words = sets.select("doc_id", "line", "n", "even", "odd", F.posexplode("first_words").alias("at", "word"))
