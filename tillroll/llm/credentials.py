@@ -37,12 +37,11 @@ CLASSES = (
 WINDOW = 20
 CANDIDATE = re.compile(r"[0-9A-Za-z+/_=-]{20,}")
 
-#: Strings that are never secrets: placeholders, UUIDs and plain words or
-#: paths (letters with single separators, no digits).
+#: Strings that are never secrets: placeholders and UUIDs.  Plain words and
+#: paths need no entry; whether letters look random is for the entropy to say.
 ALLOWED = (
     re.compile(r"(?i).*(example|placeholder|changeme|your[_-]?(api[_-]?)?key|xxxxx).*"),
     re.compile(r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}"),
-    re.compile(r"[A-Za-z]+([/_=+-]+[A-Za-z]*)*"),
 )
 
 FOUND = T.StructType([T.StructField("spans", T.ArrayType(T.StructType([
