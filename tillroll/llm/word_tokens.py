@@ -8,6 +8,7 @@ once, and words seen before come from a bounded memory.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,12 @@ class WordEncoder:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        # Special tokens count only as they are spelt, so they are cut out of
+        # the texts; what looks like one after folding to lower case is text.
         self.tokenizer.encode_special_tokens = True
+        self.special = {token.content: np.array([i], np.uint32).tobytes()
+                        for i, token in self.tokenizer.get_added_tokens_decoder().items() if token.special}
+        self.special_pattern = "(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")"
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
@@ -73,20 +79,29 @@ class WordEncoder:
     def _ids_of(self, words: pa.Array) -> list[bytes]:
         """Ids of each word, as packed 32-bit integers.
 
-        ASCII words are folded to lower case first, as the tokenizer does.
+        ASCII words are folded to lower case first, as the tokenizer does;
+        special tokens are not.
         """
+        special = [(i, words[i].as_py()) for i in np.flatnonzero(
+            pc.is_in(words, pa.array(list(self.special), words.type)).to_numpy(zero_copy_only=False)).tolist()]
         words = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words).to_pylist()
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         self._learn(list(set(words).difference(self.known)))
-        return list(map(self.known.__getitem__, words))
+        ids = list(map(self.known.__getitem__, words))
+        for i, token in special:
+            ids[i] = self.special[token]
+        return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` (strings) in one array, and how many each text has.
 
         A missing text has none.
         """
-        texts = pc.replace_substring_regex(pc.fill_null(texts, ""), LAST_STOP, r"\1 \2 ")
+        texts = pc.fill_null(texts, "")
+        if self.special and pc.any(pc.match_substring_regex(texts, self.special_pattern)).as_py():
+            texts = pc.replace_substring_regex(texts, self.special_pattern, r" \1 ")
+        texts = pc.replace_substring_regex(texts, LAST_STOP, r"\1 \2 ")
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
         packed = self._ids_of(coded.dictionary)
