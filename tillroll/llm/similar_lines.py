@@ -23,6 +23,11 @@ from tillroll.llm.tables import stored
 from tillroll.llm.word_hashes import bucket_counts, by_rarity, hash_words, mix
 
 SIMILARITY_PERCENT = 80
+#: Lines that share a word are compared in blocks of about this many, each
+#: pair of blocks in a group of its own.
+BLOCK_LINES = 20_000
+#: Candidates are handed on when so many have been found.
+HELD_PAIRS = 1 << 20
 
 LINES = "doc_id {id_type}, line int, set_id long, n int, even long, odd long, first_words array<int>"
 CANDIDATES = "doc_id {id_type}, line int, earlier_doc {id_type}, earlier_line int"
@@ -80,26 +85,27 @@ def line_signatures(docs: DataFrame, percent: int) -> DataFrame:
     return rows.mapInArrow(run, LINES.format(id_type=rows.schema["doc_id"].dataType.simpleString()))
 
 
-def _earlier_matches(table: pa.Table, percent: int, all_matches: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Row pairs (later, earlier) of equal words that may match.
+def _earlier_matches(table: pa.Table, percent: int, all_matches: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row pairs (later, earlier) of equal groups that may match.
 
-    Rows are sorted by word, then by place.  Each row is held against the
-    first row of its word, then the second, and so on; unless all matches
-    are wanted it drops out at its first one.
+    Rows are sorted by group, then by place.  Each ``searching`` row is held
+    against the first ``offered`` row of its group, then the second, and so
+    on; unless all matches are wanted it drops out at its first one.
     """
-    word, n, at = (table[c].to_numpy() for c in ("word", "n", "at"))
+    group, n, at = (table[c].to_numpy() for c in ("group", "n", "at"))
     even, odd = (table[c].to_numpy().view(np.uint64) for c in ("even", "odd"))
-    first = np.flatnonzero(np.concatenate([[True], word[1:] != word[:-1]]))
-    group = np.repeat(first, np.diff(first, append=len(word)))
-    later = np.arange(len(word))
-    if "searching" in table.column_names:
-        later = later[table["searching"].to_numpy(zero_copy_only=False)]
-    found_later, found_earlier, k = [], [], 0
+    searching, offered = (table[c].to_numpy(zero_copy_only=False) for c in ("searching", "offered"))
+    first = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
+    offers = np.flatnonzero(offered)
+    before = np.cumsum(offered) - offered
+    first_offer = np.repeat(before[first], np.diff(first, append=len(group)))
+    later = np.flatnonzero(searching)
+    found_later, found_earlier, held, k = [], [], 0, 0
     while True:
-        later = later[later > group[later] + k]
+        later = later[before[later] > first_offer[later] + k]
         if not len(later):
             break
-        earlier = group[later] + k
+        earlier = offers[first_offer[later] + k]
         total = n[later] + n[earlier]
         differing = total * (100 - percent) // (100 + percent)
         match = ((np.minimum(n[later], n[earlier]) * 100 >= np.maximum(n[later], n[earlier]) * percent)
@@ -108,28 +114,61 @@ def _earlier_matches(table: pa.Table, percent: int, all_matches: bool) -> tuple[
                     + np.bitwise_count(odd[later] ^ odd[earlier]) <= differing))
         found_later.append(later[match])
         found_earlier.append(earlier[match])
+        held += len(found_later[-1])
+        if held >= HELD_PAIRS:
+            yield np.concatenate(found_later), np.concatenate(found_earlier)
+            found_later, found_earlier, held = [], [], 0
         if not all_matches:
             later = later[~match]
         k += 1
-    none = np.empty(0, np.int64)
-    return np.concatenate(found_later or [none]), np.concatenate(found_earlier or [none])
+    if held:
+        yield np.concatenate(found_later), np.concatenate(found_earlier)
+
+
+def _grouped(words: DataFrame) -> DataFrame:
+    """``words`` with ``group``, and whether a row is ``searching`` or ``offered`` in it.
+
+    The rows of a word are one group.  Those of a frequent word are dealt
+    into blocks, and every block searches every block in a group of its own,
+    so no group grows with the corpus.
+    """
+    whole = F.col("word").cast("long") * (1 << 32)
+    frequent = stored(words.groupBy("word").agg(F.count("*").alias("rows")).where(F.col("rows") > BLOCK_LINES).select(
+        "word", F.ceil(F.col("rows") / BLOCK_LINES).alias("blocks")), "frequent-words")
+    if frequent.isEmpty():
+        return words.withColumn("group", whole).withColumn("offered", F.lit(True))
+    blocks, own = F.col("blocks"), F.pmod(F.xxhash64("doc_id", "line"), F.col("blocks"))
+    others = F.sequence(F.lit(0).cast("long"), blocks - 1)
+
+    def place(searcher, offerer, searching, offered):
+        return F.struct((whole + searcher * blocks + offerer).alias("group"), searching.alias("searching"),
+                        offered.alias("offered"))
+
+    as_searcher = F.transform(F.when(F.col("searching"), others).otherwise(F.array().cast("array<bigint>")),
+                              lambda i: place(own, i, F.lit(True), i == own))
+    as_offer = F.transform(F.filter(others, lambda i: (i != own) | ~F.col("searching")),
+                           lambda i: place(i, own, F.lit(False), F.lit(True)))
+    dealt = words.join(frequent, "word").withColumn("place", F.explode(F.concat(as_searcher, as_offer)))
+    rest = words.join(frequent, "word", "left_anti").withColumn("group", whole).withColumn("offered", F.lit(True))
+    return rest.unionByName(dealt.drop("searching", "blocks").select("*", "place.*").drop("place"))
 
 
 def _candidates(words: DataFrame, percent: int, all_matches: bool) -> DataFrame:
     """Lines that may match an earlier one, by the words they share.
 
-    A column ``searching`` in ``words`` limits the later lines.
+    The column ``searching`` says which lines look for earlier ones.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "word"):
-            later, earlier = (pa.array(i) for i in _earlier_matches(table, percent, all_matches))
-            yield from pa.table({
-                "doc_id": table["doc_id"].take(later), "line": table["line"].take(later),
-                "earlier_doc": table["doc_id"].take(earlier), "earlier_line": table["line"].take(earlier),
-            }).combine_chunks().to_batches()
+        for table in whole_groups(batches, "group"):
+            for pair in _earlier_matches(table, percent, all_matches):
+                later, earlier = (pa.array(i) for i in pair)
+                yield from pa.table({
+                    "doc_id": table["doc_id"].take(later), "line": table["line"].take(later),
+                    "earlier_doc": table["doc_id"].take(earlier), "earlier_line": table["line"].take(earlier),
+                }).combine_chunks().to_batches()
 
     id_type = words.schema["doc_id"].dataType.simpleString()
-    return words.repartition("word").sortWithinPartitions("word", "doc_id", "line").mapInArrow(
+    return _grouped(words).drop("word").repartition("group").sortWithinPartitions("group", "doc_id", "line").mapInArrow(
         run, CANDIDATES.format(id_type=id_type))
 
 
@@ -171,7 +210,7 @@ def removable_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     sets = lines.groupBy("set_id").agg(F.min(F.struct("doc_id", "line", "n", "even", "odd", "first_words")).alias("first"))
     sets = stored(sets.select("set_id", "first.*"), "line-sets")
     words = sets.select("doc_id", "line", "n", "even", "odd", F.posexplode("first_words").alias("at", "word"))
-    earliest = _candidates(words, percent, all_matches=False).groupBy(
+    earliest = _candidates(words.withColumn("searching", F.lit(True)), percent, all_matches=False).groupBy(
         "doc_id", "line").agg(F.min(F.struct("earlier_doc", "earlier_line")).alias("earlier"))
     earliest = stored(earliest.select("doc_id", "line", "earlier.*"), "possible-matches")
     checked = stored(_verified(earliest, docs, percent), "checked-lines")
