@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.llm import (contamination, credentials, packing, repeated_text, similar_documents, similar_lines,
                           source_quality, token_totals, toxicity)
@@ -38,10 +39,24 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corpus_token_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Tokens of all documents per source and language, loaded as one batch of inserts."""
+    """Tokens of all documents per source and language, kept current over several batches.
+
+    A tenth of the documents first arrives as drafts of half the text and is
+    revised later; another tenth is withdrawn, in a batch that is committed
+    twice, and then comes back.  The totals are those of the whole table.
+    """
     log = scratch_path(spark, "token-log")
-    documents = read_corpus_table(spark, root, "documents")
-    token_totals.commit_changes(log, "initial load", token_totals.signed_rows(inserted=documents), "word_bpe_49k")
+    documents = read_corpus_table(spark, root, "documents").select("source", "lang", "text", F.pmod(
+        F.xxhash64("doc_id"), F.lit(10)).alias("share"))
+    draft = F.expr("left(text, char_length(text) div 2)")
+    first = documents.withColumn("text", F.when(F.col("share") == 0, draft).otherwise(F.col("text")))
+    revised = documents.where("share = 0").select("source", "lang", "text", F.col("source").alias("old_source"),
+                                                  F.col("lang").alias("old_lang"), draft.alias("old_text"))
+    withdrawn = documents.where("share = 1")
+    for batch_id, changes in (("initial load", {"inserted": first}), ("revisions", {"revised": revised}),
+                              ("withdrawals", {"deleted": withdrawn}), ("withdrawals", {"deleted": withdrawn}),
+                              ("returns", {"inserted": withdrawn})):
+        token_totals.commit_changes(log, batch_id, token_totals.signed_rows(**changes), "word_bpe_49k")
     return token_totals.current_totals(spark, log)
 
 
