@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (contamination, credentials, packing, repeated_text, similar_documents, similar_lines,
-                          source_quality, token_totals, toxicity)
+                          source_quality, target_resampling, token_totals, toxicity)
 from tillroll.llm.tables import read_corpus_table
 from tillroll.session import scratch_path
 
@@ -73,3 +73,9 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages that occur earlier."""
     return repeated_text.repeats_report(read_corpus_table(spark, root, "documents"))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn by how much they resemble the benchmark texts."""
+    return target_resampling.resampling_report(read_corpus_table(spark, root, "documents"),
+                                               read_corpus_table(spark, root, "benchmark"))
