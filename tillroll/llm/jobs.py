@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import (contamination, credentials, packing, repeated_text, similar_documents, similar_lines,
-                          source_quality, target_resampling, token_totals, toxicity)
+from tillroll.llm import (contamination, credentials, packing, private_data, repeated_text, similar_documents,
+                          similar_lines, source_quality, target_resampling, token_totals, toxicity)
 from tillroll.llm.tables import read_corpus_table
 from tillroll.session import scratch_path
 
@@ -79,3 +79,8 @@ def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
     """A quarter of the documents, drawn by how much they resemble the benchmark texts."""
     return target_resampling.resampling_report(read_corpus_table(spark, root, "documents"),
                                                read_corpus_table(spark, root, "benchmark"))
+
+
+def document_private_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document."""
+    return private_data.private_data_report(read_corpus_table(spark, root, "documents"))
