@@ -21,7 +21,8 @@ LAZY_REPORTS = [name for name in (
     "check_primary_keys", "check_foreign_keys", "duplicate_order_lines", "exchange_rate_check", "null_profile",
     "calendar_coverage", "fx_rate_gaps", "approx_buyers_by_store_country", "approx_geoarea_reach",
     "approx_monthly_buyers", "approx_profit_quantiles", "rejected_order_lines", "category_monthly_share",
-    "store_cohort_mix", "order_basket_size", "delivery_lag_by_store", "category_order_reach")]
+    "store_cohort_mix", "order_basket_size", "delivery_lag_by_store", "category_order_reach",
+    "revenue_restatements", "reporting_currency_revenue", "buyer_retention", "product_affinity")]
 
 
 def plan_text(df) -> str:

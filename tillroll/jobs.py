@@ -14,8 +14,8 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import (approximate, calendar, customers, lines, loading, quality, reports, revenue, segments,
-                            stores, windows)
+from tillroll.plans import (approximate, baskets, buyers, calendar, consolidation, cube, customers, lines, loading,
+                            quality, reports, restatements, revenue, segments, stores, windows)
 from tillroll.session import scratch_path
 from tillroll.sources.tables import load_star, read_table, table_path
 from tillroll.streaming import jobs as streams
@@ -68,6 +68,14 @@ state_cohort_spend = at_root(customers.state_cohort_spend)
 order_basket_size = at_root(customers.order_basket_size)
 cohort_top_product = at_root(customers.cohort_top_product)
 
+# Buyers and baskets
+buyer_retention = at_root(buyers.buyer_retention)
+product_affinity = at_root(baskets.product_affinity)
+
+# Revenue as it was known, and in one currency
+revenue_restatements = at_root(restatements.revenue_restatements)
+reporting_currency_revenue = at_root(consolidation.reporting_currency_revenue)
+
 # Per-buyer windows
 customer_line_average = at_root(windows.customer_line_average)
 customer_running_revenue = at_root(windows.customer_running_revenue)
@@ -155,6 +163,11 @@ def export_report_csv(spark: SparkSession, root: str) -> DataFrame:
     return reports.export_report_csv(spark, report, scratch_path(spark, "category_profitability_csv"))
 
 
+def publish_profit_cube(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write profit at every level of product, buyer geography and time; returns the written cube."""
+    return cube.publish_profit_cube(load_star(spark, root), target or scratch_path(spark, "profit_cube"))
+
+
 def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
     """Write every standard report to its own folder; returns (report, row_count)."""
     return reports.run_all_reports(spark, load_star(spark, root), scratch_path(spark, "reports"))
