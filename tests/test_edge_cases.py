@@ -180,7 +180,7 @@ def test_generated_calendar_matches_the_delivered_one(medium):
     joined = gen.alias("g").join(cal.alias("c"), "calendar_date")
     assert joined.count() > 3000
     for c in cal.columns:
-        if c not in ("calendar_date", "workingdaynumber"):
+        if c != "calendar_date":
             assert joined.where(F.col(f"g.{c}") != F.col(f"c.{c}")).count() == 0, c
 
 

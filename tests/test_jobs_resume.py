@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from tests.conftest import assert_same_rows, rows_of
+from tests.conftest import assert_same_rows, rows_of, sample
+from tillroll import jobs
 from tillroll.plans import loading, reports, revenue
 
 
@@ -90,3 +91,22 @@ def test_keyed_table_has_one_file_per_bucket(spark, small, tmp_path):
     for bucket in buckets:
         files = [f for f in os.listdir(os.path.join(table, bucket)) if f.endswith(".parquet")]
         assert len(files) == 1, bucket
+
+
+def test_csv_keeps_null_line_breaks_and_quotes(spark, tmp_path):
+    rows = [("a\nb", None), (' x "q", ', "é "), (None, '""')]
+    df = spark.createDataFrame(rows, "a string, b string")
+    reports.export_csv(df, str(tmp_path / "csv"))
+    assert sorted(map(str, map(tuple, reports.read_csv_text(spark, str(tmp_path / "csv"), df.columns).collect()))) == sorted(
+        map(str, rows))
+    reports.export_csv(df.union(spark.createDataFrame([("", None)], df.schema)), str(tmp_path / "apart"), null_text="\\N")
+    back = reports.read_csv_text(spark, str(tmp_path / "apart"), df.columns, null_text="\\N")
+    assert ("", None) in [tuple(r) for r in back.collect()]
+
+
+def test_jobs_go_on_in_a_folder_of_the_caller(spark, tmp_path):
+    target = str(tmp_path / "bands")
+    first = rows_of(jobs.stream_margin_band_counts(spark, sample("sf0.001"), target))
+    files = {f for f in (tmp_path / "bands" / "_checkpoint" / "commits").iterdir()}
+    assert rows_of(jobs.stream_margin_band_counts(spark, sample("sf0.001"), target)) == first
+    assert {f for f in (tmp_path / "bands" / "_checkpoint" / "commits").iterdir()} == files

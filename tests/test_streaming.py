@@ -6,12 +6,14 @@ only the early files, stops, and is restarted after the rest arrive.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, rows_of
+from tests.star_builder import frame
 from tillroll.plans import loading, revenue
 from tillroll.sources.tables import table_path
 from tillroll.streaming import jobs as streams
@@ -114,3 +116,18 @@ def test_single_file_feed_is_streamed(spark, small, tmp_path):
     got = streams.stream_margin_band_counts(spark, table_path(c.sample("sf0.001"), "order_lines"),
                                             str(tmp_path / "bands"))
     assert_same_rows(rows_of(got), rows_of(revenue.margin_band_distribution(small)))
+
+
+def test_corrections_count_once_when_the_bucket_width_changes(spark, tmp_path):
+    folder, target = str(tmp_path / "feed"), str(tmp_path / "out")
+
+    def arrive(hour, price):
+        frame(spark, "order_lines", [{
+            "orderkey": 5000, "linenumber": 0, "orderdate": dt.date(2020, 1, 1), "quantity": 1, "netprice": price,
+            "loaded_at": dt.datetime(2020, 1, 1, hour)}]).coalesce(1).write.mode("append").parquet(folder)
+
+    arrive(1, 10.0)
+    streams.stream_windowed_daily_revenue(spark, folder, target, width=512)
+    arrive(2, 12.0)
+    assert [tuple(r) for r in streams.stream_windowed_daily_revenue(spark, folder, target).collect()] == [
+        (dt.date(2020, 1, 1), 1, 12.0, 0)]

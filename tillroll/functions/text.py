@@ -31,6 +31,16 @@ def canonical_label(col) -> Column:
     return _canonical_udf(c)
 
 
+@F.pandas_udf(T.StringType())
+def _clean_udf(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: unicodedata.normalize("NFC", v).strip() if isinstance(v, str) else None)
+
+
+def clean_label(col) -> Column:
+    """NFC form with surrounding white space removed; meant for distinct values, as :func:`canonical_label`."""
+    return _clean_udf(F.col(col) if isinstance(col, str) else col)
+
+
 def clean_code(col) -> Column:
     """A code with surrounding white space removed, upper-cased ('usd ' is 'USD')."""
     c = F.col(col) if isinstance(col, str) else col

@@ -15,7 +15,8 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import (approximate, baskets, buyers, calendar, consolidation, cube, customers, lines, loading,
-                            quality, reports, restatements, revenue, segments, stores, windows)
+                            forecasts, geography, growth, quality, reports, restatements, revenue, segments, stores,
+                            windows)
 from tillroll.session import scratch_path
 from tillroll.sources.tables import load_star, read_table, table_path
 from tillroll.streaming import jobs as streams
@@ -71,6 +72,12 @@ cohort_top_product = at_root(customers.cohort_top_product)
 # Buyers and baskets
 buyer_retention = at_root(buyers.buyer_retention)
 product_affinity = at_root(baskets.product_affinity)
+cohort_margin_bands = at_root(customers.cohort_margin_bands)
+
+# Growth and what is to come
+comparable_store_growth = at_root(growth.comparable_store_growth)
+category_profit_bridge = at_root(growth.category_profit_bridge)
+forecast_category_revenue = at_root(forecasts.forecast_category_revenue)
 
 # Revenue as it was known, and in one currency
 revenue_restatements = at_root(restatements.revenue_restatements)
@@ -125,42 +132,44 @@ calendar_dimension = at_root(calendar.calendar_dimension)
 
 
 # --- jobs that write tables ---------------------------------------------------------
-# Each run writes under a new folder inside the shared checkpoint folder and
-# returns the written result read back.
+# Each returns the written result read back.  With a ``target`` of the caller, a
+# rerun replaces the earlier output, and jobs that log their progress go on
+# after it; without one, every run writes to a new folder inside the shared
+# checkpoint folder.
 
-def load_order_lines(spark: SparkSession, root: str) -> DataFrame:
+def load_order_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Validate the feed and write the clean table partitioned by order year; returns the clean table."""
-    written = loading.load_order_lines(load_star(spark, root), scratch_path(spark, "load_order_lines"))
+    written = loading.load_order_lines(load_star(spark, root), target or scratch_path(spark, "load_order_lines"))
     return loading.read_clean(spark, written["clean"])
 
 
-def merge_order_line_versions(spark: SparkSession, root: str) -> DataFrame:
+def merge_order_line_versions(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Upsert every delivered row into a keyed table; returns the table."""
-    return loading.merge_into_table(spark, load_star(spark, root), scratch_path(spark, "merged_lines"))
+    return loading.merge_into_table(spark, load_star(spark, root), target or scratch_path(spark, "merged_lines"))
 
 
-def incremental_order_lines(spark: SparkSession, root: str, days_per_commit: int = 366) -> DataFrame:
+def incremental_order_lines(spark: SparkSession, root: str, days_per_commit: int = 366, target: str | None = None) -> DataFrame:
     """Load the feed day by day (a year of days per write) and return the clean side."""
-    written = loading.incremental_load(spark, load_star(spark, root), scratch_path(spark, "incremental"),
+    written = loading.incremental_load(spark, load_star(spark, root), target or scratch_path(spark, "incremental"),
                                        days_per_commit=days_per_commit)
     return loading.incremental_clean(spark, written["lines"])
 
 
-def load_dimension_tables(spark: SparkSession, root: str) -> DataFrame:
+def load_dimension_tables(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the five reference tables and report their keys."""
-    return loading.load_dimension_tables(load_star(spark, root), scratch_path(spark, "dimensions"))
+    return loading.load_dimension_tables(load_star(spark, root), target or scratch_path(spark, "dimensions"))
 
 
-def enrich_order_lines(spark: SparkSession, root: str) -> DataFrame:
+def enrich_order_lines(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the wide line table partitioned by order year and return it."""
-    path = loading.enrich_order_lines(load_star(spark, root), scratch_path(spark, "enriched"))
+    path = loading.enrich_order_lines(load_star(spark, root), target or scratch_path(spark, "enriched"))
     return spark.read.parquet(path).drop("order_year")
 
 
-def export_report_csv(spark: SparkSession, root: str) -> DataFrame:
+def export_report_csv(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Export category profitability as CSV and return the files read back as text."""
     report = revenue.category_profitability(load_star(spark, root))
-    return reports.export_report_csv(spark, report, scratch_path(spark, "category_profitability_csv"))
+    return reports.export_report_csv(spark, report, target or scratch_path(spark, "category_profitability_csv"))
 
 
 def publish_profit_cube(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -168,37 +177,47 @@ def publish_profit_cube(spark: SparkSession, root: str, target: str | None = Non
     return cube.publish_profit_cube(load_star(spark, root), target or scratch_path(spark, "profit_cube"))
 
 
-def run_all_reports(spark: SparkSession, root: str) -> DataFrame:
+def conform_shopper_geography(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the shopper table with one spelling per country and state; returns its keys and labels."""
+    return geography.conform_shopper_geography(load_star(spark, root), target or scratch_path(spark, "shoppers"))
+
+
+def predict_buyer_revenue(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write each buyer's predicted revenue for the next year; returns last year's predictions and actuals."""
+    return forecasts.predict_buyer_revenue(load_star(spark, root), target or scratch_path(spark, "buyer_revenue"))
+
+
+def run_all_reports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write every standard report to its own folder; returns (report, row_count)."""
-    return reports.run_all_reports(spark, load_star(spark, root), scratch_path(spark, "reports"))
+    return reports.run_all_reports(spark, load_star(spark, root), target or scratch_path(spark, "reports"))
 
 
-def stream_order_lines_upsert(spark: SparkSession, root: str) -> DataFrame:
+def stream_order_lines_upsert(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     return streams.stream_order_lines_upsert(spark, table_path(root, "order_lines"),
-                                             scratch_path(spark, "stream_upsert"))
+                                             target or scratch_path(spark, "stream_upsert"))
 
 
-def stream_store_daily_profit(spark: SparkSession, root: str) -> DataFrame:
+def stream_store_daily_profit(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     return streams.stream_store_daily_profit(spark, table_path(root, "order_lines"),
-                                             scratch_path(spark, "stream_store_daily"))
+                                             target or scratch_path(spark, "stream_store_daily"))
 
 
-def stream_margin_band_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_margin_band_counts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     return streams.stream_margin_band_counts(spark, table_path(root, "order_lines"),
-                                             scratch_path(spark, "stream_bands"))
+                                             target or scratch_path(spark, "stream_bands"))
 
 
-def stream_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+def stream_late_arrivals(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     return streams.stream_late_arrivals(spark, table_path(root, "order_lines"),
-                                        scratch_path(spark, "stream_late"))
+                                        target or scratch_path(spark, "stream_late"))
 
 
-def stream_windowed_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+def stream_windowed_daily_revenue(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     return streams.stream_windowed_daily_revenue(spark, table_path(root, "order_lines"),
-                                                 scratch_path(spark, "stream_windowed"))
+                                                 target or scratch_path(spark, "stream_windowed"))
 
 
-def stream_approx_buyers_by_store_country(spark: SparkSession, root: str) -> DataFrame:
+def stream_approx_buyers_by_store_country(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     return streams.stream_approx_buyers_by_store_country(
         spark, table_path(root, "order_lines"), read_table(spark, root, "stores"),
-        scratch_path(spark, "stream_buyers"))
+        target or scratch_path(spark, "stream_buyers"))

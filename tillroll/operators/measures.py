@@ -64,6 +64,22 @@ def total_micros(name: str) -> Column:
     return (whole + F.sum(F.col(name) % MICROS_PER_UNIT)).cast("decimal(38,0)").alias(name)
 
 
+def split_micros(name: str) -> list[Column]:
+    """Sum of a per-line micros column as two longs, whole units and the rest.
+
+    Cheaper than :func:`total_micros` where there are many groups; merge such
+    parts with :func:`merged_micros`.
+    """
+    return [F.sum(F.call_function("div", F.col(name), F.lit(MICROS_PER_UNIT))).alias(f"{name}_units"),
+            F.sum(F.col(name) % MICROS_PER_UNIT).alias(f"{name}_rest")]
+
+
+def merged_micros(name: str) -> Column:
+    """The total of parts made by :func:`split_micros`, as an exact decimal."""
+    whole = F.sum(f"{name}_units").cast("decimal(31,0)") * F.lit(MICROS_PER_UNIT).cast("decimal(7,0)")
+    return (whole + F.sum(f"{name}_rest")).cast("decimal(38,0)").alias(name)
+
+
 def unit_parts() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("n"),

@@ -61,12 +61,12 @@ def profit_cube(star: Star) -> DataFrame:
 def publish_profit_cube(star: Star, target: str) -> DataFrame:
     """Write the cube to ``target``, in place of an earlier one, and return what was written.
 
-    Rows are sorted by level, so a look-up skips the files of other levels.
+    Every combination of levels is a folder of its own, so a look-up reads no other.
     """
     cube = profit_cube(star)
-    cube.repartitionByRange(*HIERARCHIES, *LABELS).sortWithinPartitions(*HIERARCHIES, *LABELS).write.mode(
-        "overwrite").parquet(target)
-    return star.order_lines.sparkSession.read.parquet(target)
+    cube.hint("rebalance", *HIERARCHIES).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
+        *HIERARCHIES).parquet(target)
+    return star.order_lines.sparkSession.read.schema(cube.schema).parquet(target).select(*cube.columns)
 
 
 def look_up(cube: DataFrame, product_level: int = 0, buyer_level: int = 0, time_level: int = 0, **labels) -> DataFrame:

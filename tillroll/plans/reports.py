@@ -19,28 +19,31 @@ from tillroll.sources.tables import Star
 
 # --- CSV export ------------------------------------------------------------
 
+# One set of options writes and reads, so what is written reads back the same.
 CSV_OPTIONS = {
     "header": "true",
     "quoteAll": "true",
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
 
-def export_csv(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a CSV folder: header, every field quoted, inner quotes
-    doubled, NULL as an empty field, text never trimmed."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+def export_csv(df: DataFrame, path: str, null_text: str = "") -> str:
+    """Write ``df`` as a CSV folder: header, every field quoted, inner quotes doubled, text never trimmed.
+
+    NULL is an empty field, which CSV can't tell from empty text: both read
+    back as NULL.  Another ``null_text``, such as ``\\N``, keeps them apart.
+    """
+    df.write.mode("overwrite").options(**CSV_OPTIONS, nullValue=null_text).csv(path)
     return path
 
 
-def read_csv_text(spark: SparkSession, path: str, columns) -> DataFrame:
-    """Read an exported folder back with every column as a string."""
+def read_csv_text(spark: SparkSession, path: str, columns, null_text: str = "") -> DataFrame:
+    """Read an exported folder back with every column as a string, line breaks in text included."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, nullValue=null_text, multiLine="true").csv(path)
 
 
 def export_report_csv(spark: SparkSession, report: DataFrame, path: str) -> DataFrame:

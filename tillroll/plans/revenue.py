@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.bands import margin_band
+from tillroll.functions.bands import MARGIN_EDGES, margin_band
 from tillroll.functions.money import cents_to_amount
 from tillroll.operators.measures import (LINE_PARTS, line_parts, merge_parts, profit_columns,
                                          with_line_measures)
@@ -49,9 +49,9 @@ def profit_range(star: Star) -> DataFrame:
             .select(cents_to_amount("lo").alias("min_profit"), cents_to_amount("hi").alias("max_profit")))
 
 
-def margin_band_distribution(star: Star) -> DataFrame:
+def margin_band_distribution(star: Star, edges=MARGIN_EDGES) -> DataFrame:
     """Current lines per margin band; a NULL band counts its own row."""
-    lines = _measured(star).withColumn("margin_band", margin_band("revenue_c", "profit_c"))
+    lines = _measured(star).withColumn("margin_band", margin_band("revenue_c", "profit_c", edges))
     return (lines.groupBy("margin_band").agg(F.count(F.lit(1)).alias("item_count"))
             .orderBy("margin_band"))
 

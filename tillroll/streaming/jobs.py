@@ -185,7 +185,8 @@ def stream_windowed_daily_revenue(spark: SparkSession, source: str, target: str,
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         accepted = batch.where(F.col("accepted")).select(*LINE_COLUMNS)
-        incoming, outgoing = superseded(spark, accepted, paths["lines"], width)
+        stored_width = open_keyed_table(spark, paths["lines"], width)
+        incoming, outgoing = superseded(spark, accepted, paths["lines"], stored_width)
         dropped = (batch.where(~F.col("accepted"))
                    .select("orderdate", F.lit(0).alias("lines"), F.lit(0).cast("long").alias("revenue_c"),
                            F.lit(0).cast("long").alias("revenue_n"), F.lit(1).alias("dropped_rows"),
