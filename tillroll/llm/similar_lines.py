@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import WORD_BYTES, text_slices, whole_groups
+from tillroll.llm.batches import WORD_BYTES, let, text_slices, whole_groups
 from tillroll.llm.tables import stored
 from tillroll.llm.word_hashes import bucket_counts, by_rarity, hash_words, mix
 
@@ -28,9 +28,12 @@ SIMILARITY_PERCENT = 80
 BLOCK_LINES = 20_000
 #: Candidates are handed on when so many have been found.
 HELD_PAIRS = 1 << 20
+#: In each group a line first takes so many possible matches.  Only a line for
+#: which they all fail and that may have more is searched again.
+FIRST_MATCHES = 4
 
 LINES = "doc_id {id_type}, line int, set_id long, n int, even long, odd long, first_words array<int>"
-CANDIDATES = "doc_id {id_type}, line int, earlier_doc {id_type}, earlier_line int"
+CANDIDATES = "doc_id {id_type}, line int, earlier_doc {id_type}, earlier_line int, more boolean"
 
 
 def _line_words(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,12 +88,12 @@ def line_signatures(docs: DataFrame, percent: int) -> DataFrame:
     return rows.mapInArrow(run, LINES.format(id_type=rows.schema["doc_id"].dataType.simpleString()))
 
 
-def _earlier_matches(table: pa.Table, percent: int, all_matches: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row pairs (later, earlier) of equal groups that may match.
+def _earlier_matches(table: pa.Table, percent: int, most: int | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Row pairs (later, earlier) of equal groups that may match, and whether the later one may have more.
 
     Rows are sorted by group, then by place.  Each ``searching`` row is held
     against the first ``offered`` row of its group, then the second, and so
-    on; unless all matches are wanted it drops out at its first one.
+    on, until it has ``most`` possible matches (None: all of them).
     """
     group, n, at = (table[c].to_numpy() for c in ("group", "n", "at"))
     even, odd = (table[c].to_numpy().view(np.uint64) for c in ("even", "odd"))
@@ -100,7 +103,8 @@ def _earlier_matches(table: pa.Table, percent: int, all_matches: bool) -> Iterat
     before = np.cumsum(offered) - offered
     first_offer = np.repeat(before[first], np.diff(first, append=len(group)))
     later = np.flatnonzero(searching)
-    found_later, found_earlier, held, k = [], [], 0, 0
+    taken = np.zeros(len(group), np.int32)
+    found, held, k = [], 0, 0
     while True:
         later = later[before[later] > first_offer[later] + k]
         if not len(later):
@@ -112,59 +116,65 @@ def _earlier_matches(table: pa.Table, percent: int, all_matches: bool) -> Iterat
                  & (at[later] + at[earlier] <= differing)
                  & (np.bitwise_count(even[later] ^ even[earlier]).astype(np.int64)
                     + np.bitwise_count(odd[later] ^ odd[earlier]) <= differing))
-        found_later.append(later[match])
-        found_earlier.append(earlier[match])
-        held += len(found_later[-1])
+        matched = later[match]
+        taken[matched] += 1
+        full = taken[matched] == most if most else np.zeros(len(matched), bool)
+        found.append((matched, earlier[match], full))
+        held += len(matched)
         if held >= HELD_PAIRS:
-            yield np.concatenate(found_later), np.concatenate(found_earlier)
-            found_later, found_earlier, held = [], [], 0
-        if not all_matches:
-            later = later[~match]
+            yield tuple(map(np.concatenate, zip(*found)))
+            found, held = [], 0
+        if most:
+            later = later[taken[later] < most]
         k += 1
     if held:
-        yield np.concatenate(found_later), np.concatenate(found_earlier)
+        yield tuple(map(np.concatenate, zip(*found)))
 
 
 def _grouped(words: DataFrame) -> DataFrame:
     """``words`` with ``group``, and whether a row is ``searching`` or ``offered`` in it.
 
     The rows of a word are one group.  Those of a frequent word are dealt
-    into blocks, and every block searches every block in a group of its own,
-    so no group grows with the corpus.
+    into blocks, and every block of searching rows meets every block of all
+    rows in a group of its own, so no group grows with the corpus.
     """
     whole = F.col("word").cast("long") * (1 << 32)
-    frequent = stored(words.groupBy("word").agg(F.count("*").alias("rows")).where(F.col("rows") > BLOCK_LINES).select(
-        "word", F.ceil(F.col("rows") / BLOCK_LINES).alias("blocks")), "frequent-words")
+    frequent = stored(words.groupBy("word").agg(F.count("*").alias("rows"), F.count_if("searching").alias("searchers")).where(
+        F.col("rows") > BLOCK_LINES).select("word", F.ceil(F.col("rows") / BLOCK_LINES).alias("blocks"), F.greatest(
+            F.ceil(F.col("searchers") / BLOCK_LINES), F.lit(1)).alias("search_blocks")), "frequent-words")
     if frequent.isEmpty():
         return words.withColumn("group", whole).withColumn("offered", F.lit(True))
-    blocks, own = F.col("blocks"), F.pmod(F.xxhash64("doc_id", "line"), F.col("blocks"))
-    others = F.sequence(F.lit(0).cast("long"), blocks - 1)
+    blocks, search_blocks = F.col("blocks"), F.col("search_blocks")
+    own, own_search = (F.pmod(F.xxhash64("doc_id", "line"), n) for n in (blocks, search_blocks))
 
     def place(searcher, offerer, searching, offered):
         return F.struct((whole + searcher * blocks + offerer).alias("group"), searching.alias("searching"),
                         offered.alias("offered"))
 
-    as_searcher = F.transform(F.when(F.col("searching"), others).otherwise(F.array().cast("array<bigint>")),
-                              lambda i: place(own, i, F.lit(True), i == own))
-    as_offer = F.transform(F.filter(others, lambda i: (i != own) | ~F.col("searching")),
+    as_searcher = F.transform(
+        F.when(F.col("searching"), F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array().cast("array<bigint>")),
+        lambda i: place(own_search, i, F.lit(True), i == own))
+    as_offer = F.transform(F.filter(F.sequence(F.lit(0).cast("long"), search_blocks - 1),
+                                    lambda i: (i != own_search) | ~F.col("searching")),
                            lambda i: place(i, own, F.lit(False), F.lit(True)))
     dealt = words.join(frequent, "word").withColumn("place", F.explode(F.concat(as_searcher, as_offer)))
     rest = words.join(frequent, "word", "left_anti").withColumn("group", whole).withColumn("offered", F.lit(True))
-    return rest.unionByName(dealt.drop("searching", "blocks").select("*", "place.*").drop("place"))
+    return rest.unionByName(dealt.drop("searching", "blocks", "search_blocks").select("*", "place.*").drop("place"))
 
 
-def _candidates(words: DataFrame, percent: int, all_matches: bool) -> DataFrame:
-    """Lines that may match an earlier one, by the words they share.
+def _candidates(words: DataFrame, percent: int, most: int | None) -> DataFrame:
+    """Lines that may match an earlier one, by the words they share; up to ``most`` pairs a line and group.
 
     The column ``searching`` says which lines look for earlier ones.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "group"):
-            for pair in _earlier_matches(table, percent, all_matches):
+            for *pair, more in _earlier_matches(table, percent, most):
                 later, earlier = (pa.array(i) for i in pair)
                 yield from pa.table({
                     "doc_id": table["doc_id"].take(later), "line": table["line"].take(later),
                     "earlier_doc": table["doc_id"].take(earlier), "earlier_line": table["line"].take(earlier),
+                    "more": more,
                 }).combine_chunks().to_batches()
 
     id_type = words.schema["doc_id"].dataType.simpleString()
@@ -176,8 +186,9 @@ def _verified(candidates: DataFrame, docs: DataFrame, percent: int) -> DataFrame
     """``candidates`` with ``matches``, judged on the word sets of both lines."""
     wanted = candidates.select("doc_id", "line").unionAll(candidates.select("earlier_doc", "earlier_line")).groupBy(
         "doc_id").agg(F.collect_set("line").alias("lines"))
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", F.explode(F.transform(
-        "lines", lambda i: F.struct(i.alias("line"), F.split("text", "\n")[i].alias("text")))).alias("row"))
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", F.explode(let(
+        F.split("text", "\n"), lambda parts: F.transform("lines", lambda i: F.struct(
+            i.alias("line"), F.get(parts, i).alias("text"))))).alias("row"))
     texts = stored(texts.select("doc_id", "row.line", "row.text"), "compared-lines")
     both = candidates.join(texts, ["doc_id", "line"]).join(texts.select(
         F.col("doc_id").alias("earlier_doc"), F.col("line").alias("earlier_line"), F.col("text").alias("earlier_text")),
@@ -198,32 +209,48 @@ def _verified(candidates: DataFrame, docs: DataFrame, percent: int) -> DataFrame
     return rows.mapInArrow(verify, f"doc_id {id_type}, line int, matches boolean")
 
 
+def _searched_again(words: DataFrame, lines: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Those of ``lines`` that match any earlier line.
+
+    Of the lines that share a word with them, only those that come before one
+    of them and aren't too long or short for all of them are held against them.
+    """
+    searching = stored(words.join(lines, ["doc_id", "line"], "left_semi"), "words-to-search")
+    place = F.struct("doc_id", "line")
+    reach = searching.groupBy("word").agg(F.max(place).alias("last"), F.min("n").alias("least"), F.max("n").alias("most"))
+    offered = words.join(lines, ["doc_id", "line"], "left_anti").join(reach, "word").where(
+        (place < F.col("last")) & (F.col("n") * 100 >= F.col("least") * percent)
+        & (F.col("n") * percent <= F.col("most") * 100)).select(*words.columns)
+    rows = searching.withColumn("searching", F.lit(True)).unionByName(offered.withColumn("searching", F.lit(False)))
+    pairs = stored(_candidates(rows, percent, None).drop("more").distinct(), "later-matches")
+    return _verified(pairs, docs, percent).where("matches").select("doc_id", "line").distinct()
+
+
 def removable_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """``doc_id, lines``: numbers of the lines that match an earlier line.
 
     Earlier means a smaller ``doc_id``, or the same document further up.
     Lines are judged on the input, not on what is left.  Lines with equal
     word sets are compared once.  Each line first meets its earliest possible
-    match; the few for which that one fails meet all their others.
+    match, then a few others, and only if all of these fail every one.
     """
     lines = stored(line_signatures(docs, percent), "lines")
     sets = lines.groupBy("set_id").agg(F.min(F.struct("doc_id", "line", "n", "even", "odd", "first_words")).alias("first"))
     sets = stored(sets.select("set_id", "first.*"), "line-sets")
     words = sets.select("doc_id", "line", "n", "even", "odd", F.posexplode("first_words").alias("at", "word"))
-    earliest = _candidates(words.withColumn("searching", F.lit(True)), percent, all_matches=False).groupBy(
-        "doc_id", "line").agg(F.min(F.struct("earlier_doc", "earlier_line")).alias("earlier"))
-    earliest = stored(earliest.select("doc_id", "line", "earlier.*"), "possible-matches")
+    place, earlier = ["doc_id", "line"], ["earlier_doc", "earlier_line"]
+    possible = stored(_candidates(words.withColumn("searching", F.lit(True)), percent, FIRST_MATCHES), "possible-matches")
+    earliest = possible.groupBy(*place).agg(F.min(F.struct(*earlier)).alias("earlier")).select(*place, "earlier.*")
     checked = stored(_verified(earliest, docs, percent), "checked-lines")
-    failed = stored(checked.where("not matches").select("doc_id", "line"), "lines-to-search")
-    matched = checked.where("matches").select("doc_id", "line")
+    matched = checked.where("matches").select(*place)
+    failed = stored(possible.join(checked.where("not matches").select(*place), place), "failed-lines")
     if not failed.isEmpty():
-        searched = stored(words.join(failed, ["doc_id", "line"], "left_semi").select("word").distinct(), "words-to-search")
-        again = words.join(searched, "word", "left_semi").join(
-            failed.withColumn("searching", F.lit(True)), ["doc_id", "line"], "left").withColumn(
-            "searching", F.col("searching").isNotNull())
-        others = stored(_candidates(again, percent, all_matches=True).distinct(), "other-matches")
-        others = _verified(others, docs, percent)
-        matched = matched.unionAll(others.where("matches").select("doc_id", "line").distinct())
+        others = stored(_verified(failed.select(*place, *earlier).distinct(), docs, percent).where("matches").select(
+            *place).distinct(), "other-matches")
+        matched = matched.unionAll(others)
+        searching = stored(failed.where("more").select(*place).distinct().join(others, place, "left_anti"), "lines-to-search")
+        if not searching.isEmpty():
+            matched = matched.unionAll(_searched_again(words, searching, docs, percent))
     firsts = sets.select("set_id", F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"))
     fate = firsts.join(matched.select(F.col("doc_id").alias("first_doc"), F.col("line").alias("first_line"),
                                       F.lit(True).alias("matched")), ["first_doc", "first_line"], "left")
@@ -249,7 +276,12 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     A document stays even if all its lines go; its text is then empty.
     """
     removed = removable_lines(docs).select(F.col("doc_id").alias("removed_doc"), F.col("lines").alias("removed_lines"))
-    kept = F.array_join(F.filter(F.split(docs["text"], "\n"), lambda _, i: ~F.array_contains("removed_lines", i)), "\n")
+    # One flag per line up to the last removed one, so that each line is looked up at once.
+    flags = F.flatten(F.transform("removed_lines", lambda line, i: F.concat(
+        F.array_repeat(F.lit(False), line - F.when(i > 0, F.get("removed_lines", i - 1)).otherwise(-1) - 1),
+        F.array(F.lit(True)))))
+    kept = let(flags, lambda gone: F.array_join(F.filter(
+        F.split(docs["text"], "\n"), lambda _, i: ~F.coalesce(F.get(gone, i), F.lit(False))), "\n"))
     joined = docs.join(removed, docs["doc_id"] == removed["removed_doc"], "left")
     return joined.select(*[F.when(F.col("removed_lines").isNull(), docs[c]).otherwise(kept).alias(c)
                            if c == "text" else docs[f"`{c}`"] for c in docs.columns])

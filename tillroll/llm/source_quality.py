@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import let
 from tillroll.llm.tables import stored
 
 SYMBOLS = "#*$%&|<>"
@@ -32,11 +33,6 @@ SUSPICIONS = {
 }
 
 
-def _let(value: Column, body) -> Column:
-    """``body`` applied to ``value``, which is computed once."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _count_chars(text: Column, chars: str) -> Column:
     """How many of the ASCII characters ``chars`` a text has."""
     return reduce(lambda a, b: a + b, (
@@ -60,8 +56,8 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(F.transform(starts, lambda s, i: F.least(
             F.lit(3), F.coalesce(F.get(starts, i + 1) - s, F.lit(3)))), F.lit(0).cast("long"), lambda a, b: a + b)
 
-    starts = _let(F.sort_array(windows), lambda ordered: F.transform(repeated(ordered), lambda w: w["start"]))
-    return F.when(F.size(words) < 3, F.lit(0).cast("long")).otherwise(_let(F.sort_array(starts), covered))
+    starts = let(F.sort_array(windows), lambda ordered: F.transform(repeated(ordered), lambda w: w["start"]))
+    return F.when(F.size(words) < 3, F.lit(0).cast("long")).otherwise(let(F.sort_array(starts), covered))
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -73,9 +69,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
                        F.coalesce(docs[text].cast("string"), F.lit("")).alias("text"))
     words = F.array_remove(F.split("text", "[ \\t-\\r]+"), "")
     lines = F.filter(F.split("text", "\n"), lambda line: F.rlike(line, F.lit("[^ \\t-\\r]")))
-    by_word = _let(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"),
+    by_word = let(words, lambda w: F.struct(F.size(w).cast("long").alias("n_words"),
                                              _repeated_words(w).alias("n_repeat_words")))
-    by_line = _let(lines, lambda l: F.struct(F.size(l).cast("long").alias("n_lines"),
+    by_line = let(lines, lambda l: F.struct(F.size(l).cast("long").alias("n_lines"),
                                              (F.size(l) - F.size(F.array_distinct(l))).cast("long").alias("n_dup_lines")))
     return rows.select(
         "document", by_word.alias("by_word"), by_line.alias("by_line"),
