@@ -9,43 +9,60 @@ it, so a lost executor never sends the work back to the start.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import contamination, packing, similar_documents, similar_lines, source_quality
-from tillroll.llm.tables import drop_stored, read_corpus_table
+from tillroll.llm.tables import drop_tables, owned_tables, read_corpus_table
 from tillroll.session import scratch_path
 
 
+#: Intermediate tables of the step before.
+_earlier: list[str] = []
+
+
+def _step(function: Callable) -> Callable:
+    """A step that first removes what the step before it stored, since that one's result is written by now."""
+    @wraps(function)
+    def run_step(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        drop_tables(spark, _earlier)
+        with owned_tables(_earlier):
+            return function(spark, docs, sf_dir)
+    return run_step
+
+
+@_step
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules of their source."""
-    drop_stored(spark)
     return source_quality.keep_good(docs)
 
 
+@_step
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without lines that match an earlier one; ``n_chars`` follows the text."""
-    drop_stored(spark)
     kept = similar_lines.drop_repeated_lines(docs)
     return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else kept
 
 
+@_step
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of every group that shares most five-word shingles."""
-    drop_stored(spark)
     return similar_documents.keep_first_of_groups(docs)
 
 
+@_step
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that don't contain texts of the ``benchmark`` table."""
-    drop_stored(spark)
     return contamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
+@_step
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of documents in token sequences of fixed length."""
-    drop_stored(spark)
     return packing.pack_documents(docs)
 
 

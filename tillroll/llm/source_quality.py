@@ -2,10 +2,11 @@
 
 Some rules reject a document outright.  Others only raise suspicion: many
 symbols, repeated lines or odd word lengths can be normal for a page, but on
-a source where they are common they mark junk.  So failures are counted per
-source, each source's rate is shrunk towards all sources by a beta prior
-fitted to their rates, and a suspicious document is dropped where its source
-has a record of that failure.  Everything runs in Spark's own functions.
+a source where they are far more common than elsewhere they mark junk.  So
+failures are counted per source, each source's rate is shrunk towards all
+sources by a beta prior fitted to their rates, and a suspicious document is
+dropped only where its source is clearly worse than the others.  Everything
+runs in Spark's own functions.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ SYMBOLS = "#*$%&|<>"
 WHITE_SPACE = " \t\n\x0b\f\r"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A rule is enforced on sources whose shrunk failure rate reaches this.
-ENFORCED_RATE = 0.02
+#: A rule is enforced on sources that fail it this many times as often as usual,
+#: even when so many standard deviations are taken off their rate.
+TIMES_USUAL = 2.0
+DEVIATIONS = 2.0
 
 #: Suspicions, by name, over the measures of a document.
 SUSPICIONS = {
@@ -88,51 +91,65 @@ def with_base_verdict(measured: DataFrame) -> DataFrame:
 
 
 def source_rates(measured: DataFrame) -> DataFrame:
-    """Per source: shrunk failure rate of each suspicion, as ``rate_<name>``.
+    """Per source and suspicion: the shrunk failure rate and whether the rule is enforced there.
 
-    The prior's mean and weight are the moments of the sources' own rates, so
-    a source of few documents is judged mostly by what is usual elsewhere.
+    The columns are ``rate_<name>`` and ``bad_<name>``.  The prior has the mean
+    of the sources' own rates and the variance that is left once the noise of
+    counting is taken off.  A source of few documents, or any source among
+    others like it, is therefore judged by what is usual.
     """
-    failed = {name: F.sum(F.expr(rule).cast("long")) for name, rule in SUSPICIONS.items()}
-    sources = measured.groupBy("source").agg(F.count("*").alias("n"), *(f.alias(name) for name, f in failed.items()))
-    moments = sources.agg(*(f(F.col(name) / F.col("n")).alias(f"{kind}_{name}") for name in SUSPICIONS
-                            for kind, f in (("mean", F.avg), ("var", F.var_pop)))).first()
-    rates = []
+    failed = [F.count_if(F.expr(rule)).alias(name) for name, rule in SUSPICIONS.items()]
+    sources = measured.groupBy("source").agg(F.count("*").alias("n"), *failed)
+    moments = sources.agg(F.avg(1 / F.col("n")).alias("noise"), *(
+        f(F.col(name) / F.col("n")).alias(f"{kind}_{name}") for name in SUSPICIONS
+        for kind, f in (("mean", F.avg), ("var", F.var_pop)))).first()
+    columns = []
     for name in SUSPICIONS:
-        mean, var = moments[f"mean_{name}"] or 0.0, moments[f"var_{name}"] or 0.0
-        weight = min(1000.0, max(1.0, mean * (1 - mean) / var - 1)) if var > 0 else 1000.0
-        rates.append(((F.col(name) + mean * weight) / (F.col("n") + weight)).alias(f"rate_{name}"))
-    return sources.select("source", *rates)
+        mean = moments[f"mean_{name}"] or 0.0
+        spread = (moments[f"var_{name}"] or 0.0) - mean * (1 - mean) * (moments["noise"] or 0.0)
+        # Sources that differ by chance alone all get the usual rate.
+        weight = max(1.0, mean * (1 - mean) / spread - 1) if spread > 1e-12 else 1e12
+        rate = (F.col(name) + mean * weight) / (F.col("n") + weight)
+        deviation = F.sqrt(rate * (1 - rate) / (F.col("n") + weight + 1))
+        limit = min(TIMES_USUAL * mean, (1 + mean) / 2)
+        columns += [rate.alias(f"rate_{name}"), (rate - DEVIATIONS * deviation > limit).alias(f"bad_{name}")]
+    return sources.select("source", *columns)
 
 
-def judge(measured: DataFrame) -> DataFrame:
+def bad_sources(measured: DataFrame) -> DataFrame:
+    """The sources on which some rule is enforced, stored, so that Spark knows their size before it joins them."""
+    bad = [f"bad_{name}" for name in SUSPICIONS]
+    return stored(source_rates(measured).where(" or ".join(bad)).select(F.col("source").alias("bad_source"), *bad),
+                  "bad-sources")
+
+
+def judge(measured: DataFrame, bad: DataFrame) -> DataFrame:
     """Adds ``kept`` to measured rows that have a ``source``.
 
-    The measures are read twice, for the rates and for the verdicts, so they
-    should be stored.  Rows without a source form a source of their own.
+    Rows without a source form a source of their own.
     """
-    rates = source_rates(measured).withColumnRenamed("source", "rated_source")
-    joined = measured.join(rates, F.col("source").eqNullSafe(F.col("rated_source")), "left")
+    joined = measured.join(bad, F.col("source").eqNullSafe(F.col("bad_source")), "left")
     enforced = reduce(lambda a, b: a | b, (
-        F.expr(rule) & (F.col(f"rate_{name}") >= ENFORCED_RATE) for name, rule in SUSPICIONS.items()))
-    return joined.withColumn("kept", ~F.col("base_failed") & ~enforced).drop(
-        "rated_source", *(f"rate_{name}" for name in SUSPICIONS))
+        F.expr(rule) & F.coalesce(F.col(f"bad_{name}"), F.lit(False)) for name, rule in SUSPICIONS.items()))
+    return joined.withColumn("kept", ~F.col("base_failed") & ~enforced).drop(*bad.columns)
 
 
-def judged(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Struct ``document`` with the given columns, all measures and ``kept``."""
-    kept_columns = F.struct(*[F.col(f"document.`{c}`").alias(c) for c in columns]).alias("document")
-    measured = with_base_verdict(measure(docs)).withColumn("source", F.col("document.source"))
-    return judge(stored(measured.withColumn("document", kept_columns), "quality"))
+def _measured(docs: DataFrame) -> DataFrame:
+    return with_base_verdict(measure(docs)).withColumn("source", F.col("document.source"))
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
     """Measures and verdicts of every document."""
-    return judged(docs.select("doc_id", "source", "text"), ["doc_id"]).select(
-        "document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", "kept")
+    measured = _measured(docs.select("doc_id", "source", "text"))
+    measured = stored(measured.withColumn("doc_id", F.col("document.doc_id")).drop("document"), "quality")
+    return judge(measured, bad_sources(measured)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that pass, unchanged."""
-    return judged(docs, docs.columns).where("kept").select("document.*")
+    """The documents that pass, unchanged.
+
+    Texts are measured twice, for the sources and for the verdicts: that is
+    cheaper than storing or moving them.
+    """
+    return judge(_measured(docs), bad_sources(_measured(docs.select("source", "text")))).where("kept").select("document.*")

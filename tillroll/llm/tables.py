@@ -3,13 +3,26 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.session import scratch_path
+from tillroll.session import remove_folder, scratch_path
 
 
-_written: list[str] = []
+_owned: list[str] | None = None
+
+
+@contextmanager
+def owned_tables(paths: list[str]) -> Iterator[None]:
+    """Put the folders of all tables that :func:`stored` writes meanwhile on the caller's list."""
+    global _owned
+    before, _owned = _owned, paths
+    try:
+        yield
+    finally:
+        _owned = before
 
 
 def read_corpus_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -21,20 +34,17 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` written once as Parquet under ``spark.checkpoint.dir`` and read back.
 
     Later steps then survive the loss of executors and read only the columns
-    they need.  The folder stays until :func:`drop_stored` or whoever clears
-    the scratch space removes it.
+    they need.  The folder stays until its owner removes it with
+    :func:`drop_tables`, or whoever clears the scratch space does.
     """
     path = scratch_path(rows.sparkSession, name)
-    _written.append(path)
+    if _owned is not None:
+        _owned.append(path)
     rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def drop_stored(spark: SparkSession) -> None:
-    """Remove the tables that :func:`stored` has written in this session so far.
-
-    For jobs of several steps, once a step's own result has been written.
-    """
-    while _written:
-        path = spark._jvm.org.apache.hadoop.fs.Path(_written.pop())
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+def drop_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Remove the tables on a list that :func:`owned_tables` filled, once nothing reads them any more."""
+    while paths:
+        remove_folder(spark, paths.pop())
