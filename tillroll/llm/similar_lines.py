@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import WORD_BYTES, let, text_slices, whole_groups
-from tillroll.llm.tables import stored
+from tillroll.llm.tables import broadcast_if_small, stored
 from tillroll.llm.word_hashes import bucket_counts, by_rarity, hash_words, mix
 
 SIMILARITY_PERCENT = 80
@@ -182,11 +182,17 @@ def _candidates(words: DataFrame, percent: int, most: int | None) -> DataFrame:
         run, CANDIDATES.format(id_type=id_type))
 
 
-def _verified(candidates: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """``candidates`` with ``matches``, judged on the word sets of both lines."""
-    wanted = candidates.select("doc_id", "line").unionAll(candidates.select("earlier_doc", "earlier_line")).groupBy(
-        "doc_id").agg(F.collect_set("line").alias("lines"))
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", F.explode(let(
+def _verified(candidates: DataFrame, docs: DataFrame, percent: int, few: bool = False) -> DataFrame:
+    """``candidates`` with ``matches``, judged on the word sets of both lines.
+
+    Where only ``few`` lines are expected, texts stay in place if that holds.
+    """
+    wanted = candidates.select("doc_id", "line").unionAll(candidates.select("earlier_doc", "earlier_line")).distinct()
+    documents = docs.select("doc_id", "text")
+    if few:
+        wanted = stored(wanted, "wanted-lines")
+        documents = documents.join(broadcast_if_small(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
+    texts = documents.join(wanted.groupBy("doc_id").agg(F.collect_set("line").alias("lines")), "doc_id").select("doc_id", F.explode(let(
         F.split("text", "\n"), lambda parts: F.transform("lines", lambda i: F.struct(
             i.alias("line"), F.get(parts, i).alias("text"))))).alias("row"))
     texts = stored(texts.select("doc_id", "row.line", "row.text"), "compared-lines")
@@ -215,15 +221,18 @@ def _searched_again(words: DataFrame, lines: DataFrame, docs: DataFrame, percent
     Of the lines that share a word with them, only those that come before one
     of them and aren't too long or short for all of them are held against them.
     """
+    lines = broadcast_if_small(lines)
     searching = stored(words.join(lines, ["doc_id", "line"], "left_semi"), "words-to-search")
     place = F.struct("doc_id", "line")
-    reach = searching.groupBy("word").agg(F.max(place).alias("last"), F.min("n").alias("least"), F.max("n").alias("most"))
-    offered = words.join(lines, ["doc_id", "line"], "left_anti").join(reach, "word").where(
+    reach = broadcast_if_small(stored(searching.groupBy("word").agg(
+        F.max(place).alias("last"), F.min("n").alias("least"), F.max("n").alias("most")), "reach-of-words"))
+    offered = words.join(reach, "word").where(
         (place < F.col("last")) & (F.col("n") * 100 >= F.col("least") * percent)
-        & (F.col("n") * percent <= F.col("most") * 100)).select(*words.columns)
-    rows = searching.withColumn("searching", F.lit(True)).unionByName(offered.withColumn("searching", F.lit(False)))
+        & (F.col("n") * percent <= F.col("most") * 100)).select(*words.columns).join(lines, ["doc_id", "line"], "left_anti")
+    rows = stored(searching.withColumn("searching", F.lit(True)).unionByName(
+        offered.withColumn("searching", F.lit(False))), "words-in-reach")
     pairs = stored(_candidates(rows, percent, None).drop("more").distinct(), "later-matches")
-    return _verified(pairs, docs, percent).where("matches").select("doc_id", "line").distinct()
+    return _verified(pairs, docs, percent, few=True).where("matches").select("doc_id", "line").distinct()
 
 
 def removable_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -245,7 +254,7 @@ def removable_lines(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     matched = checked.where("matches").select(*place)
     failed = stored(possible.join(checked.where("not matches").select(*place), place), "failed-lines")
     if not failed.isEmpty():
-        others = stored(_verified(failed.select(*place, *earlier).distinct(), docs, percent).where("matches").select(
+        others = stored(_verified(failed.select(*place, *earlier).distinct(), docs, percent, few=True).where("matches").select(
             *place).distinct(), "other-matches")
         matched = matched.unionAll(others)
         searching = stored(failed.where("more").select(*place).distinct().join(others, place, "left_anti"), "lines-to-search")

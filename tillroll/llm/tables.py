@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.session import remove_folder, scratch_path
 
@@ -44,6 +45,11 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def broadcast_if_small(table: DataFrame, most: int = 200_000) -> DataFrame:
+    """A stored table of narrow rows, to be sent to all executors if it has no more than ``most`` rows."""
+    return F.broadcast(table) if table.count() <= most else table
+
+
 def drop_tables(spark: SparkSession, paths: list[str]) -> None:
     """Remove the tables on a list that :func:`owned_tables` filled, once nothing reads them any more."""
     while paths:
