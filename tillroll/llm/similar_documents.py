@@ -3,7 +3,7 @@
 Documents are sets of word shingles; two are linked when their Jaccard
 similarity is high enough, and linked documents form a component.  Finding
 the links works on groups instead of documents: documents that agree on the
-smallest hash of their shingles form a group, and a token-group matrix stores
+smallest hashes of their shingles form a group, and a token-group matrix stores
 which of the rarest shingles occur in each group.  Two linked documents share several
 of those, so groups that share fewer are never opened.  Inside opened groups
 the whole sets are compared.
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import text_slices
@@ -25,8 +25,13 @@ from tillroll.llm.word_hashes import PLAIN_BYTES, bucket_counts, by_rarity, hash
 
 WORDS = 5
 SIMILARITY_PERCENT = 80
-#: Linked documents share at least so many of the shingles in the matrix.
-SHARED = 8
+#: Linked documents share at least so many of the shingles in the matrix.  Those
+#: that only have a passage in common rarely reach it.
+SHARED = 20
+#: Tokens found in more groups than this pair groups only where rarer ones can't.
+FREQUENT_GROUPS = 4
+#: A group's documents agree on the smallest hash of their shingles for each of these.
+GROUP_SALTS = (0x5851F42D4C957F2D, 0x14057B7EF767814F)
 #: Larger groups are compared in blocks of about this many documents.
 BLOCK_DOCUMENTS = 1000
 #: Size of the sketches that rule out pairs; a power of two.
@@ -78,7 +83,8 @@ def _signatures(doc_ids: pa.Array, texts: list[bytes | None], counts: np.ndarray
     set_id, group_id = np.zeros(len(texts), np.uint64), np.zeros(len(texts), np.uint64)
     if len(run):
         set_id[filled] = np.add.reduceat(mix(run + np.uint64(1)), first[filled])
-        group_id[filled] = np.minimum.reduceat(mix(run ^ np.uint64(0x5851F42D4C957F2D)), first[filled])
+        for salt in GROUP_SALTS:
+            group_id[filled] = mix(group_id[filled] + np.minimum.reduceat(mix(run ^ np.uint64(salt)), first[filled]))
     missing = n * (100 - percent) // 100  # of a document's shingles, so many may lack in a linked one
     depth = np.minimum(n, missing + SHARED)
     ends = np.cumsum(depth)
@@ -107,26 +113,47 @@ def signatures(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return rows.mapInArrow(run, SIGNATURES.format(id_type=rows.schema["doc_id"].dataType.simpleString()))
 
 
-def _visits(firsts: DataFrame) -> DataFrame:
+def _visits(firsts: DataFrame, percent: int) -> DataFrame:
     """``doc_id, group_id, block``: where each document's set is compared.
 
     Members of a group meet in it.  Where two groups share enough tokens, the
     smaller one's members also visit all blocks of the larger one.  A group's
     first document is in all its blocks.
+
+    Pairing all groups of a token takes work with the square of their number,
+    so frequent tokens are left out there and counted for the pairs that rare
+    ones found.  Only groups with so many frequent tokens that none might
+    remain are paired by them, among each other.
     """
-    matrix = firsts.select("group_id", "shared", F.explode("tokens").alias("token")).groupBy(
-        "token", "group_id").agg(F.min("shared").alias("shared"))
-    one, two = matrix.alias("one"), matrix.alias("two")
-    pairs = one.join(two, (F.col("one.token") == F.col("two.token")) & (F.col("one.group_id") < F.col("two.group_id")))
-    opened = pairs.groupBy(F.col("one.group_id").alias("a"), F.col("two.group_id").alias("b")).agg(
-        F.count("*").alias("tokens"), F.min(F.least("one.shared", "two.shared")).alias("shared")).where(
-        "tokens >= shared").select("a", "b")
-    groups = firsts.groupBy("group_id").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader"))
+    matrix = firsts.select("group_id", F.explode("tokens").alias("token")).distinct()
+    repeated = stored(matrix.withColumn("groups", F.count("*").over(Window.partitionBy("token"))).where("groups > 1"),
+                      "repeated-tokens")
+    frequent = repeated.where(F.col("groups") > FREQUENT_GROUPS)
+    in_group = frequent.withColumn("frequent", F.count("*").over(Window.partitionBy("group_id"))).groupBy("group_id").agg(
+        F.first("frequent").alias("frequent"), F.collect_list(F.when(F.col("frequent") < SHARED, F.col("token"))).alias("few"))
+    groups = stored(
+        firsts.groupBy("group_id").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader"), F.min("shared").alias("shared"),
+                                      F.min("n").alias("shortest"), F.max("n").alias("longest"))
+        .join(in_group, "group_id", "left").fillna(0, "frequent"), "groups")
+    # Linked groups share rare tokens too, unless both may share nothing but frequent ones.
+    unsure = F.col("frequent") >= F.col("shared")
+    paired = repeated.where(F.col("groups") <= FREQUENT_GROUPS).select("token", "group_id").unionAll(
+        frequent.join(groups.where(unsure), "group_id", "left_semi").select("token", "group_id"))
+    one, two = paired.alias("one"), paired.alias("two")
+    pairs = one.join(two, (F.col("one.token") == F.col("two.token")) & (F.col("one.group_id") < F.col("two.group_id"))).groupBy(
+        F.col("one.group_id").alias("a"), F.col("two.group_id").alias("b")).agg(F.count("*").alias("tokens"))
+    about = groups.select("group_id", F.struct("size", "shortest", "longest", "shared", "frequent", "few", unsure.alias("unsure")).alias("about"))
+    left_out = F.when(F.col("one.unsure") & F.col("two.unsure"), 0).when(
+        F.greatest("one.frequent", "two.frequent") >= SHARED, F.least("one.frequent", "two.frequent")).when(
+        F.least("one.frequent", "two.frequent") == 0, 0).otherwise(F.size(F.array_intersect("one.few", "two.few")))
+    like_sized = (100 * F.col("one.longest") >= percent * F.col("two.shortest")) & (
+        100 * F.col("two.longest") >= percent * F.col("one.shortest"))
+    larger = F.col("one.size") >= F.col("two.size")
     sized = stored(
-        opened.join(groups.select(F.col("group_id").alias("a"), F.col("size").alias("a_size")), "a")
-        .join(groups.select(F.col("group_id").alias("b"), F.col("size").alias("b_size")), "b")
-        .select(F.when(F.col("a_size") >= F.col("b_size"), F.col("a")).otherwise(F.col("b")).alias("host"),
-                F.when(F.col("a_size") >= F.col("b_size"), F.col("b")).otherwise(F.col("a")).alias("guest")),
+        pairs.join(about.toDF("a", "one"), "a").join(about.toDF("b", "two"), "b")
+        .where(like_sized & (F.col("tokens") >= F.greatest("one.shared", "two.shared") - left_out))
+        .select(F.when(larger, F.col("a")).otherwise(F.col("b")).alias("host"),
+                F.when(larger, F.col("b")).otherwise(F.col("a")).alias("guest")),
         "opened-groups")
     hosts = sized.select(F.col("host").alias("group_id")).distinct().withColumn("visited", F.lit(True))
     active = groups.join(hosts, "group_id", "left").where("size > 1 or visited").select(
@@ -238,7 +265,7 @@ def document_groups(docs: DataFrame, words: int = WORDS, percent: int = SIMILARI
     sets = found.where("n > 0").groupBy("set_id", "n").agg(
         F.min(F.struct("doc_id", "group_id", "shared", "tokens")).alias("first"))
     firsts = stored(sets.select("set_id", "n", "first.*"), "distinct-sets")
-    visits = stored(_visits(firsts), "visits")
+    visits = stored(_visits(firsts, percent), "visits")
     links = stored(_links(docs, visits, words, percent), "similar-pairs")
     split = visits.where("block > 0").select("group_id").distinct()
     if not split.isEmpty():
