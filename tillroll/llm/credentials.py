@@ -11,6 +11,7 @@ allow list.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from math import log2
 
 from pyspark.sql import DataFrame
@@ -37,7 +38,7 @@ CLASSES = (
 WINDOW = 20
 CANDIDATE = re.compile(r"[0-9A-Za-z+/_=-]{20,}")
 
-#: Strings that are never secrets: placeholders and UUIDs.  Plain words and
+#: Strings and path parts that are never secrets: placeholders and UUIDs.  Plain words and
 #: paths need no entry; whether letters look random is for the entropy to say.
 ALLOWED = (
     re.compile(r"(?i).*(example|placeholder|changeme|your[_-]?(api[_-]?)?key|xxxxx).*"),
@@ -80,6 +81,19 @@ def random_stretches(text: str, least_bits: float, window: int = WINDOW) -> list
     return found
 
 
+def searched_parts(string: str) -> Iterator[tuple[int, str]]:
+    """Start and text of what lies between the path parts of ``string`` that are on the allow list."""
+    start = at = 0
+    for part in string.split("/"):
+        if any(allowed.fullmatch(part) for allowed in ALLOWED):
+            if at > start:
+                yield start, string[start:at - 1]
+            start = at + len(part) + 1
+        at += len(part) + 1
+    if start < len(string):
+        yield start, string[start:]
+
+
 def find_spans(text: str) -> list[tuple[str, int, int]]:
     """All secrets of one text as (kind, start, end), by start and kind.
 
@@ -92,13 +106,13 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             if match.end(group) - match.start(group) >= least:
                 spans.append((match.start(), order, kind, match.end()))
     for match in CANDIDATE.finditer(text):
-        string = match.group()
-        if any(allowed.fullmatch(string) for allowed in ALLOWED):
-            continue
-        order, (kind, _, least_bits) = next(
-            (i, c) for i, c in enumerate(CLASSES, len(PATTERNS)) if c[1].fullmatch(string))
-        for start, end in random_stretches(string, least_bits):
-            spans.append((match.start() + start, order, kind, match.start() + end))
+        for offset, part in searched_parts(match.group()):
+            if len(part) < WINDOW:
+                continue
+            order, (kind, _, least_bits) = next(
+                (i, c) for i, c in enumerate(CLASSES, len(PATTERNS)) if c[1].fullmatch(part))
+            at = match.start() + offset
+            spans.extend((at + start, order, kind, at + end) for start, end in random_stretches(part, least_bits))
     return [(kind, start, end) for start, _, kind, end in sorted(spans)]
 
 
