@@ -213,11 +213,14 @@ def without_repeats(docs: DataFrame, result: T.StructType,
     the same one.  Strings never cross documents.  Missing texts count as
     empty.  Documents whose repeats are settled by hashes are done at once;
     only the others' texts are kept for the comparison.
+
+    A document without an id has no place in that order: it is returned whole
+    and others aren't compared with it.
     """
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     arrow_type = to_arrow_type(result)
-    marks = _settle(_find_spans(rows)).groupBy("doc_id").agg(
+    marks = _settle(_find_spans(rows.where("doc_id is not null"))).groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "windows", "anchor")).alias("spans"))
 
     def ranges(spans: pa.Scalar) -> list[tuple[int, int]]:
