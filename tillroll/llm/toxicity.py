@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.llm.batches import WORD_BYTES, annotate
+from tillroll.llm.tables import stored
+from tillroll.llm.word_hashes import BUCKET_BITS as BITS
+from tillroll.llm.word_hashes import bucket_counts
 
 #: Sizes of n-grams over the text as written, where case and marks count, and
 #: over its lower-case words.
 WRITTEN_SIZE, WORD_SIZE = 4, 6
-BITS = 20
 #: Training takes at most this many labelled documents of each class.
 TRAINING_ROWS_PER_CLASS = 2000
 #: N-grams count only if their log-ratio differs from zero by so many standard errors.
@@ -65,25 +67,27 @@ def ngrams(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return keys >> BITS, keys & ((1 << BITS) - 1)
 
 
-def fit(doc: np.ndarray, gram: np.ndarray, toxic: np.ndarray, share: float,
-        rounds: int = 80, penalty: float = 1.0) -> Model:
-    """Fit on (document number, bucket) pairs and one label per document.
+def telling_ratios(with_toxic: np.ndarray, without: np.ndarray, positive: int, negative: int) -> np.ndarray:
+    """Log-ratio of every bucket's share in ``positive`` toxic and ``negative`` other documents.
 
-    ``share`` is the share of toxic documents among all labelled ones; the
-    intercept is moved to it from the sample's own.  With labels of one kind
-    only, every text gets that share as its score.
+    The first two arrays say in how many documents of each class a bucket
+    occurs.  Ratios within the noise of such counts are 0.
     """
-    prior = np.log((share + 1e-6) / (1 - share + 1e-6))
-    positive = float(toxic.sum())
-    negative = len(toxic) - positive
-    if not positive or not negative:
-        return Model(np.zeros(1 << BITS, np.float32), float(prior))
-    with_toxic = np.bincount(gram, toxic[doc], 1 << BITS) + 1
-    without = np.bincount(gram, 1 - toxic[doc], 1 << BITS) + 1
+    with_toxic, without = with_toxic + 1.0, without + 1.0
     ratio = np.log((with_toxic / (positive + 2)) / (without / (negative + 2)))
     ratio[np.abs(ratio) < STANDARD_ERRORS * np.sqrt(1 / with_toxic + 1 / without)] = 0
-    telling = ratio[gram] != 0
-    doc, gram = doc[telling], gram[telling]
+    return ratio
+
+
+def fit(doc: np.ndarray, gram: np.ndarray, toxic: np.ndarray, ratio: np.ndarray, share: float,
+        rounds: int = 80, penalty: float = 1.0) -> Model:
+    """Fit on (document number, bucket) pairs of telling buckets and one label per document.
+
+    There must be labels of both kinds.  ``share`` is the share of toxic
+    documents among all labelled ones; the intercept is moved to it from the
+    sample's own.
+    """
+    positive = float(toxic.sum())
     scale = ratio[gram]
     weights, bias = np.zeros(1 << BITS), 0.0
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
@@ -95,14 +99,23 @@ def fit(doc: np.ndarray, gram: np.ndarray, toxic: np.ndarray, share: float,
         square = 0.99 * square + 0.01 * slope * slope
         weights -= 0.05 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-7)
         bias -= error.sum()
-    return Model((weights * ratio).astype(np.float32), float(bias + prior - np.log(positive / negative)))
+    return Model((weights * ratio).astype(np.float32),
+                 float(bias + _log_odds(share) - np.log(positive / (len(toxic) - positive))))
+
+
+def _log_odds(share: float) -> float:
+    return float(np.log((share + 1e-6) / (1 - share + 1e-6)))
 
 
 def train(docs: DataFrame, labels: DataFrame, rows_per_class: int = TRAINING_ROWS_PER_CLASS) -> Model:
     """Fit the classifier on labelled documents (``labels``: doc_id, toxic).
 
     At most ``rows_per_class`` documents of each class are read, chosen by a
-    hash of their id.  Rows without a label are ignored.
+    hash of their id.  Rows without a label are ignored.  With labels of one
+    kind only, every text gets the share of toxic ones as its score.
+
+    N-grams are counted where the texts are; only those that tell the classes
+    apart, a small part, are gathered for the fit.
     """
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int"))
     counts = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
@@ -112,22 +125,31 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_class: int = TRAINING_ROW
         chosen = part if chosen is None else chosen.unionAll(part)
     if chosen is None:
         return Model(np.zeros(1 << BITS, np.float32), 0.0)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
-    found = T.StructType([T.StructField("grams", T.BinaryType())])
-
-    def grams_of(part):
-        rows = []
-        for text in part.to_pylist():
-            rows.append({"grams": ngrams([text])[1].astype(np.int32).tobytes()})
-        return rows
-
-    rows = annotate(texts, found, grams_of).select("document.toxic", "result.grams").collect()
-    grams = [np.frombuffer(row.grams, np.int32) for row in rows]
-    if not grams:
+    texts = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text"),
+                   "training-texts")
+    rows = {row.toxic: row["count"] for row in texts.groupBy("toxic").count().collect()}
+    if not rows:
         return Model(np.zeros(1 << BITS, np.float32), 0.0)
     share = counts.get(1, 0) / sum(counts.values())
+    if not rows.get(1) or not rows.get(0):
+        return Model(np.zeros(1 << BITS, np.float32), _log_odds(share))
+    with_toxic, without = (bucket_counts(texts.where(F.col("toxic") == value), _gram_hashes) for value in (1, 0))
+    ratio = telling_ratios(with_toxic, without, rows[1], rows[0])
+    telling = docs.sparkSession.sparkContext.broadcast(ratio != 0)
+
+    def grams_of(part):
+        found = (ngrams([text])[1] for text in part.to_pylist())
+        return [{"grams": grams[telling.value[grams]].astype(np.int32).tobytes()} for grams in found]
+
+    schema = T.StructType([T.StructField("grams", T.BinaryType())])
+    sample = annotate(texts, schema, grams_of).select("document.toxic", "result.grams").collect()
+    grams = [np.frombuffer(row.grams, np.int32) for row in sample]
     return fit(np.repeat(np.arange(len(grams)), [len(g) for g in grams]), np.concatenate(grams),
-               np.array([row.toxic for row in rows], np.float32), share)
+               np.array([row.toxic for row in sample], np.float32), ratio, share)
+
+
+def _gram_hashes(texts: list[bytes | None]) -> np.ndarray:
+    return ngrams(texts)[1].astype(np.uint64) << np.uint64(64 - BITS)
 
 
 def score_documents(docs: DataFrame, model: Model) -> DataFrame:
