@@ -173,6 +173,14 @@ def test_duplicate_lines_report_versions_and_repeats(star):
     assert (got[(2, 1)].versions, got[(2, 1)].repeats) == (1, 1)
 
 
+def test_versions_are_told_apart_without_holding_whole_rows(spark):
+    same = {"orderkey": 1, "linenumber": 1, "loaded_at": dt.datetime(2021, 1, 1)}
+    star = make_star(spark, order_lines=[same | {"customerkey": 5}, same | {"storekey": 5}, same | {"storekey": 5}])
+    report = quality.duplicate_order_lines(star)
+    assert [(r.versions, r.repeats) for r in report.collect()] == [(2, 1)]
+    assert "struct(" not in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_generated_calendar_matches_the_delivered_one(medium):
     from tillroll.plans.calendar import calendar_dimension
     gen = calendar_dimension(medium)

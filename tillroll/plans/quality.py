@@ -83,11 +83,16 @@ def _expr_long(column: str) -> str:
 
 
 def duplicate_order_lines(star: Star) -> DataFrame:
-    """Keys delivered more than once, with distinct versions and exact repeats."""
-    row = F.struct(*[F.col(c) for c in LINE_COLUMNS])
+    """Keys delivered more than once, with distinct versions and exact repeats.
+
+    Versions of a key are told apart by a 128-bit fingerprint of all columns,
+    so that tasks hold two numbers a row instead of the whole row.
+    """
+    # A hash passes over NULLs, so which columns are NULL is hashed too.
+    values = [*[F.col(c) for c in LINE_COLUMNS], *[F.col(c).isNull() for c in LINE_COLUMNS]]
     per_key = star.order_lines.groupBy(*LINE_KEY).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(row).alias("versions"),
+        F.count_distinct(F.xxhash64(*values), F.xxhash64(F.lit("second"), *values)).alias("versions"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"))
     return (per_key.where(F.col("rows") > 1)
