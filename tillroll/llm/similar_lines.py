@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -169,6 +170,8 @@ def _candidates(words: DataFrame, percent: int, most: int | None) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "group"):
+            table = table.take(pc.sort_indices(table.to_batches()[0], null_placement="at_start", sort_keys=[
+                (key, "ascending") for key in ("group", "doc_id", "line")]))
             for *pair, more in _earlier_matches(table, percent, most):
                 later, earlier = (pa.array(i) for i in pair)
                 yield from pa.table({
@@ -178,7 +181,8 @@ def _candidates(words: DataFrame, percent: int, most: int | None) -> DataFrame:
                 }).combine_chunks().to_batches()
 
     id_type = words.schema["doc_id"].dataType.simpleString()
-    return _grouped(words).drop("word").repartition("group").sortWithinPartitions("group", "doc_id", "line").mapInArrow(
+    # Spark sorts by a single number much faster than by three columns; each group is put in order above.
+    return _grouped(words).drop("word").repartition("group").sortWithinPartitions("group").mapInArrow(
         run, CANDIDATES.format(id_type=id_type))
 
 
